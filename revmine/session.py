@@ -64,3 +64,35 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Zips the installed package once per application into the checkpoint root
+    and adds it with ``addPyFile``; grouped-map functions need it.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "revmine-package")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "revmine.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    rel = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, rel)
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
