@@ -13,17 +13,20 @@ from revmine.sources import loaders, sinks
 from revmine.sources.readers import read_interactions, read_named
 
 # Support as a percentage of the basket count (member baskets, business
-# baskets, and member baskets with more than QUALIFY_K rows).
+# baskets, and member baskets with more than QUALIFY_K rows), with a floor
+# that keeps very small tables from listing every subset of a few baskets.
 USER_SUPPORT_PERCENT = 3
 BUSINESS_SUPPORT_PERCENT = 10
 QUALIFIED_SUPPORT_PERCENT = 3
+USER_SUPPORT_FLOOR = 3
+BUSINESS_SUPPORT_FLOOR = 6
 QUALIFY_K = 5
 CHUNKS = 2
 
 
-def scaled_support(n_baskets: int, percent: int) -> int:
-    """``percent`` of the baskets, rounded up, at least 2."""
-    return max(2, (percent * n_baskets + 99) // 100)
+def scaled_support(n_baskets: int, percent: int, floor: int) -> int:
+    """``percent`` of the baskets, rounded up, at least ``floor``."""
+    return max(floor, (percent * n_baskets + 99) // 100)
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,18 +35,20 @@ def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _user_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     pairs = ops.basket_items(_visits(spark, data_dir), "user_id", "business_id")
-    return pairs, scaled_support(ops.count_baskets(pairs), USER_SUPPORT_PERCENT)
+    return pairs, scaled_support(ops.count_baskets(pairs), USER_SUPPORT_PERCENT, USER_SUPPORT_FLOOR)
 
 
 def _business_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     pairs = ops.basket_items(_visits(spark, data_dir), "business_id", "user_id")
-    return pairs, scaled_support(ops.count_baskets(pairs), BUSINESS_SUPPORT_PERCENT)
+    return pairs, scaled_support(ops.count_baskets(pairs), BUSINESS_SUPPORT_PERCENT,
+                                 BUSINESS_SUPPORT_FLOOR)
 
 
 def _qualified_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     visits = ops.qualified_visits(_visits(spark, data_dir), QUALIFY_K)
     pairs = ops.basket_items(visits, "user_id", "business_id")
-    return pairs, scaled_support(ops.count_baskets(pairs), QUALIFIED_SUPPORT_PERCENT)
+    return pairs, scaled_support(ops.count_baskets(pairs), QUALIFIED_SUPPORT_PERCENT,
+                                 USER_SUPPORT_FLOOR)
 
 
 def baskets_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +151,7 @@ visits AS (SELECT user_id, business_id FROM interactions
              AND NOT (user_id = 'user_id' AND business_id = 'business_id'))"""
 
 
-def _pairs_cte(basket: str, item: str, percent: int, k: int | None = None) -> str:
+def _pairs_cte(basket: str, item: str, percent: int, floor: int, k: int | None = None) -> str:
     source = "visits"
     extra = ""
     if k is not None:
@@ -156,7 +161,7 @@ q AS (SELECT * FROM visits WHERE {basket} IN
         source = "q"
     return f"""{_VISITS}{extra},
 p AS (SELECT DISTINCT {basket} AS basket, {item} AS item FROM {source}),
-sup AS (SELECT greatest(2, ({percent} * count(DISTINCT basket) + 99) // 100) AS s FROM p)"""
+sup AS (SELECT greatest({floor}, ({percent} * count(DISTINCT basket) + 99) // 100) AS s FROM p)"""
 
 
 def _baskets_sql(basket: str, item: str, k: int | None = None) -> str:
@@ -170,7 +175,7 @@ BASKETS_BY_USER_SQL = _baskets_sql("user_id", "business_id")
 BASKETS_BY_BUSINESS_SQL = _baskets_sql("business_id", "user_id")
 QUALIFIED_BASKETS_SQL = _baskets_sql("user_id", "business_id", QUALIFY_K)
 
-_USER_PAIRS = _pairs_cte("user_id", "business_id", USER_SUPPORT_PERCENT)
+_USER_PAIRS = _pairs_cte("user_id", "business_id", USER_SUPPORT_PERCENT, USER_SUPPORT_FLOOR)
 
 FREQUENT_ITEMS_SQL = f"""WITH {_USER_PAIRS}
 SELECT item, count(*) AS support FROM p GROUP BY item
@@ -211,9 +216,10 @@ GROUP BY lv.itemset"""
 
 FREQUENT_ITEMSETS_SQL = _all_frequent_sql(_USER_PAIRS)
 FREQUENT_ITEMSETS_BY_BUSINESS_SQL = _all_frequent_sql(
-    _pairs_cte("business_id", "user_id", BUSINESS_SUPPORT_PERCENT))
+    _pairs_cte("business_id", "user_id", BUSINESS_SUPPORT_PERCENT, BUSINESS_SUPPORT_FLOOR))
 FREQUENT_ITEMSETS_QUALIFIED_SQL = _all_frequent_sql(
-    _pairs_cte("user_id", "business_id", QUALIFIED_SUPPORT_PERCENT, QUALIFY_K))
+    _pairs_cte("user_id", "business_id", QUALIFIED_SUPPORT_PERCENT, USER_SUPPORT_FLOOR,
+               QUALIFY_K))
 SON_USER_BASKETS_JOB_SQL = FREQUENT_ITEMSETS_SQL
 SON_BUSINESS_BASKETS_JOB_SQL = FREQUENT_ITEMSETS_BY_BUSINESS_SQL
 SON_QUALIFIED_BASKETS_JOB_SQL = FREQUENT_ITEMSETS_QUALIFIED_SQL

@@ -189,7 +189,11 @@ valid AS (
 cur AS (
   SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date
   FROM (SELECT *, row_number() OVER (PARTITION BY review_id
-                                     ORDER BY date DESC, text DESC NULLS LAST) AS rn
+                                     ORDER BY date DESC, text DESC NULLS LAST,
+                                              user_id DESC NULLS LAST,
+                                              business_id DESC NULLS LAST,
+                                              stars DESC NULLS LAST, useful DESC NULLS LAST,
+                                              funny DESC NULLS LAST, cool DESC NULLS LAST) AS rn
         FROM valid)
   WHERE rn = 1)"""
 
@@ -199,7 +203,13 @@ biz AS (
          nullif(upper(regexp_replace(state, '^\s+|\s+$', '', 'g')), '') AS state_code,
          postal_code, latitude, longitude, stars, review_count, is_open, categories
   FROM (SELECT *, row_number() OVER (PARTITION BY business_id
-                                     ORDER BY review_count DESC, stars DESC, is_open DESC) AS rn
+                                     ORDER BY review_count DESC, stars DESC, is_open DESC,
+                                              name DESC NULLS LAST, address DESC NULLS LAST,
+                                              city DESC NULLS LAST, state DESC NULLS LAST,
+                                              postal_code DESC NULLS LAST,
+                                              latitude DESC NULLS LAST,
+                                              longitude DESC NULLS LAST,
+                                              categories DESC NULLS LAST) AS rn
         FROM businesses WHERE business_id IS NOT NULL)
   WHERE rn = 1)"""
 

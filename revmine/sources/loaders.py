@@ -37,7 +37,11 @@ def split_reviews(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def current_reviews(valid: DataFrame) -> DataFrame:
-    """One row per review_id: the latest date, then the greatest text (null lowest)."""
+    """One row per review_id: the latest date, then the greatest text (null lowest).
+
+    Rows still tied are settled by the remaining columns in table order,
+    greatest first with null lowest, so loading is deterministic.
+    """
     rest = [c for c in REVIEW_COLUMNS if c not in ("review_id", "date", "text")]
     latest = F.max(F.struct("date", "text", *rest)).alias("v")
     return (valid.groupBy("review_id").agg(latest)
@@ -57,7 +61,11 @@ def clean_state(c: Column) -> Column:
 
 
 def load_businesses(raw: DataFrame) -> DataFrame:
-    """One row per business: the largest review_count, then stars, then is_open."""
+    """One row per business: the largest review_count, then stars, then is_open.
+
+    Rows still tied are settled by the remaining columns in table order,
+    greatest first with null lowest.
+    """
     rest = [c for c in BUSINESS_COLUMNS
             if c not in ("business_id", "review_count", "stars", "is_open")]
     best = F.max(F.struct("review_count", "stars", "is_open", *rest)).alias("v")
