@@ -29,13 +29,18 @@ def utc_day(c: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
 
 
-def word_shingles(text: Column, width: int = 3) -> Column:
-    """Array of the runs of ``width`` consecutive tokens, tokens split on single spaces.
+def space_tokens(text: Column) -> Column:
+    """Pieces between single space characters; empty pieces are kept."""
+    return F.split(text, " ", -1)
 
-    Empty tokens are kept and line breaks stay inside tokens. Texts with fewer
-    than ``width`` tokens give an empty array.
+
+def token_shingles(tokens: Column, width: int = 3) -> Column:
+    """Array of the runs of ``width`` consecutive tokens joined by single spaces.
+
+    ``tokens`` should be a column reference, not an expression, so the
+    array is built once per row rather than once per element access.
+    Fewer than ``width`` tokens give an empty array.
     """
-    tokens = F.split(text, " ", -1)
     n = F.size(tokens)
     runs = F.transform(
         F.sequence(F.lit(0), n - width),
