@@ -164,26 +164,62 @@ def fill_cold_start(scored: DataFrame, fallback: DataFrame) -> DataFrame:
                     (~valid).alias("filled")))
 
 
+BIAS_DAMPING = 5.0
+
+
+def rating_biases(train: DataFrame, damping: float = BIAS_DAMPING) -> tuple[DataFrame, DataFrame,
+                                                                             DataFrame]:
+    """Global mean, damped business offsets, then damped member offsets.
+
+    Each offset is the sum of residuals over (count + damping), one
+    map-side-combined aggregate per key; returns (mean, business, member).
+    """
+    mean = train.agg(F.avg("stars").alias("mu"))
+    business = (train.crossJoin(F.broadcast(mean)).groupBy("business_id")
+                .agg((F.sum(F.col("stars") - F.col("mu")) / (F.count(F.lit(1)) + damping))
+                     .alias("b_item")))
+    member = (train.crossJoin(F.broadcast(mean)).join(business, "business_id")
+              .groupBy("user_id")
+              .agg((F.sum(F.col("stars") - F.col("mu") - F.col("b_item"))
+                    / (F.count(F.lit(1)) + damping)).alias("b_user")))
+    return mean, business, member
+
+
 def predict_als(train: DataFrame, queries: DataFrame, rank: int = 2, max_iter: int = 20,
-                reg: float = 0.5, seed: int = 42) -> DataFrame:
-    """Explicit-feedback ALS scores (not clamped); unscorable pairs get the fill value."""
+                reg: float = 0.5, seed: int = 42, damping: float = BIAS_DAMPING) -> DataFrame:
+    """Biased matrix factorisation fitted by alternating least squares.
+
+    score = mean + business offset + member offset + u . v, where the rank-
+    ``rank`` factors come from explicit-feedback ALS on what the offsets leave
+    unexplained. Without the offsets, the regularised factors pull sparse
+    members' scores toward 0 instead of toward the mean rating. Scores are not
+    clamped; pairs with an id outside training get the fill value.
+    """
     from pyspark.ml.recommendation import ALS
 
     users = encode_ids(train, queries, "user_id")
     items = encode_ids(train, queries, "business_id")
-    coded = (train.join(users.select("user_id", F.col("code").alias("u")), "user_id")
-             .join(items.select("business_id", F.col("code").alias("i")), "business_id")
-             .select("u", "i", "stars"))
+    mean, b_item, b_user = rating_biases(train, damping)
+    user_codes = users.select("user_id", F.col("code").alias("u"))
+    item_codes = items.select("business_id", F.col("code").alias("i"))
+    residual = (train.crossJoin(F.broadcast(mean)).join(b_item, "business_id")
+                .join(b_user, "user_id")
+                .join(user_codes, "user_id").join(item_codes, "business_id")
+                .select("u", "i", (F.col("stars") - F.col("mu") - F.col("b_item")
+                                   - F.col("b_user")).alias("residual")))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="u", itemCol="i",
-              ratingCol="stars", coldStartStrategy="nan", nonnegative=False)
-    model = als.fit(coded)
+              ratingCol="residual", coldStartStrategy="nan", nonnegative=False)
+    model = als.fit(residual)
     pairs = (queries.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
              .select("user_id", "business_id").distinct()
-             .join(users.select("user_id", F.col("code").alias("u")), "user_id")
-             .join(items.select("business_id", F.col("code").alias("i")), "business_id"))
+             .join(user_codes, "user_id").join(item_codes, "business_id"))
     scores = (model.transform(pairs)
-              .select("user_id", "business_id", F.col("prediction").cast("double").alias("score")))
-    fallback = train.agg(F.avg("stars").alias("fallback"))
+              .join(b_item, "business_id", "left").join(b_user, "user_id", "left")
+              .crossJoin(F.broadcast(mean))
+              .select("user_id", "business_id",
+                      (F.col("prediction").cast("double") + F.col("mu") + F.col("b_item")
+                       + F.col("b_user")).alias("score")))
+    fallback = mean.select(F.col("mu").alias("fallback"))
     filled = fill_cold_start(scores, fallback).select("user_id", "business_id", "prediction")
     return (queries.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
             .join(filled, ["user_id", "business_id"], "left")
