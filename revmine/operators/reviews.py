@@ -233,3 +233,23 @@ def approx_distinct_users_by_state(reviews: DataFrame, businesses: DataFrame,
               .select("business_id", "state").distinct())
     return (sketches.join(states, "business_id").groupBy("state")
             .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_user_estimate")))
+
+
+def category_review_summary(clean_reviews: DataFrame, clean_businesses: DataFrame) -> DataFrame:
+    """Per category label: businesses carrying it, their review rows and mean stars.
+
+    Labels come from splitting ``categories`` on commas and trimming white
+    space; empty labels are dropped. Reviews are counted per business first,
+    so each label sums one row per business.
+    """
+    labels = (clean_businesses.where(F.col("categories").isNotNull())
+              .select("business_id",
+                      F.explode(F.split("categories", ",")).alias("raw"))
+              .select("business_id", F.trim("raw").alias("category"))
+              .where(F.col("category") != "").distinct())
+    per_business = (clean_reviews.groupBy("business_id")
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("star_sum")))
+    return (labels.join(per_business, "business_id", "left").groupBy("category")
+            .agg(F.count(F.lit(1)).alias("n_businesses"),
+                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_reviews"),
+                 (F.sum("star_sum") / F.sum("n")).alias("avg_stars")))

@@ -170,6 +170,11 @@ def review_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                      read_named(spark, data_dir, "users"))
 
 
+def category_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.category_review_summary(load_reviews(spark, data_dir),
+                                       load_businesses(spark, data_dir))
+
+
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_users(_reviews(spark, data_dir))
 
@@ -348,3 +353,14 @@ UNION ALL SELECT 'unknown_business', count(*) FROM reviews r
 UNION ALL SELECT 'unknown_user', count(*) FROM reviews r
   WHERE r.user_id IS NOT NULL
     AND NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = r.user_id)"""
+
+CATEGORY_REVIEW_SUMMARY_SQL = f"""
+WITH {_VALID_REVIEWS_CTE}, {_CLEAN_BUSINESSES_CTE},
+lab AS (SELECT DISTINCT business_id, category FROM (
+          SELECT business_id, trim(unnest(string_split(categories, ','))) AS category
+          FROM biz WHERE categories IS NOT NULL)
+        WHERE category <> ''),
+per AS (SELECT business_id, count(*) AS n, sum(stars) AS s FROM cur GROUP BY business_id)
+SELECT category, count(*) AS n_businesses, CAST(coalesce(sum(per.n), 0) AS BIGINT) AS n_reviews,
+       sum(per.s) / sum(per.n) AS avg_stars
+FROM lab LEFT JOIN per ON per.business_id = lab.business_id GROUP BY category"""
