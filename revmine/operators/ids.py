@@ -18,11 +18,16 @@ _POSITION_BITS = 33
 
 
 def dense_index(ids: DataFrame, col: str, start: int = 1, code_col: str = "code",
-                num_partitions: int | None = None) -> DataFrame:
-    """Number the distinct non-null values of ``col`` start, start+1, ... in binary order."""
-    distinct = ids.where(F.col(col).isNotNull()).select(col).distinct()
+                num_partitions: int | None = None, order_first: str | None = None) -> DataFrame:
+    """Number the distinct non-null values of ``col`` start, start+1, ... in binary order.
+
+    With ``order_first``, rows are ordered by that column first, then by ``col``;
+    it is carried into the result.
+    """
+    keys = ([order_first] if order_first else []) + [col]
+    distinct = ids.where(F.col(col).isNotNull()).select(*keys).distinct()
     n = num_partitions or int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = distinct.repartitionByRange(n, col).sortWithinPartitions(col)
+    ranged = distinct.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = materialize(ranged.withColumn("_mid", F.monotonically_increasing_id()),
                          "dense-index")
     part = F.shiftright("_mid", _POSITION_BITS)
@@ -34,25 +39,24 @@ def dense_index(ids: DataFrame, col: str, start: int = 1, code_col: str = "code"
     position = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     return (tagged.withColumn("_part", part)
             .join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .select(col, (F.col("_offset") + position + F.lit(start)).cast("bigint")
+            .select(*keys, (F.col("_offset") + position + F.lit(start)).cast("bigint")
                     .alias(code_col)))
 
 
 def encode_ids(train: DataFrame, queries: DataFrame, col: str) -> DataFrame:
     """Zero-based codes: training ids first in binary order, query-only ids after.
 
-    Returns (col, code int, in_train).
+    One numbering pass ordered by (query-only flag, id). Returns
+    (col, code int, in_train).
     """
     train_ids = train.where(F.col(col).isNotNull()).select(col).distinct()
-    coded_train = materialize(dense_index(train_ids, col, start=0), "encode-train")
-    n_train = coded_train.agg(F.count(F.lit(1)).alias("_n_train"))
     query_only = (queries.where(F.col(col).isNotNull()).select(col).distinct()
                   .join(train_ids, col, "left_anti"))
-    coded_rest = (dense_index(query_only, col, start=0).crossJoin(n_train)
-                  .select(col, (F.col("code") + F.col("_n_train")).alias("code")))
-    return (coded_train.withColumn("in_train", F.lit(True))
-            .unionByName(coded_rest.withColumn("in_train", F.lit(False)))
-            .select(col, F.col("code").cast("int").alias("code"), "in_train"))
+    flagged = (train_ids.withColumn("_query_only", F.lit(0))
+               .unionByName(query_only.withColumn("_query_only", F.lit(1))))
+    coded = dense_index(flagged, col, start=0, order_first="_query_only")
+    return coded.select(col, F.col("code").cast("int").alias("code"),
+                        (F.col("_query_only") == 0).alias("in_train"))
 
 
 def decode_ids(coded: DataFrame, codes: DataFrame, col: str, code_col: str) -> DataFrame:
