@@ -173,7 +173,9 @@ def test_girvan_newman_matches_brute_force(spark, small_friend_graph):
     got = {r.user_id: (r.community, r.modularity) for r in graph.girvan_newman(edges).collect()}
     assert {v: c for v, (c, _) in got.items()} == label
     assert all(math.isclose(m, q, abs_tol=1e-9) for _, m in got.values())
-    label1, _ = brute.girvan_newman(pairs, max_rounds=1)
+    label2, q2 = brute.girvan_newman(pairs, max_rounds=2)
+    two = {r.user_id: r.community for r in graph.girvan_newman(edges, max_rounds=2).collect()}
+    assert two == label2
     one = {r.user_id: r.community for r in graph.girvan_newman_round(edges).collect()}
     verts = {v for e in pairs for v in e}
     after = brute.components(verts, {e for e, s in brute.betweenness(pairs).items()

@@ -140,6 +140,12 @@ def test_similar_pairs_inclusive_threshold(small_sets):
     assert banded == expected
 
 
+def test_dense_row_ids_option(small_sets):
+    sig = similarity.minhash_signatures(small_sets, coefficients=[(1, 1), (5, 2)], row_ids="dense")
+    assert {r.set_id: r.signature for r in sig.collect()} == {
+        "p": [2, 0], "q": [3, 0], "r": [2, 0], "s": [0, 3]}
+
+
 def test_lsh_bands_with_given_coefficients(spark, small_sets):
     coded = ids.dense_index(small_sets.select(F.col("member").alias("m")), "m")
     members = small_sets.join(coded.withColumnRenamed("m", "member"), "member")
