@@ -253,3 +253,22 @@ def category_review_summary(clean_reviews: DataFrame, clean_businesses: DataFram
             .agg(F.count(F.lit(1)).alias("n_businesses"),
                  F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_reviews"),
                  (F.sum("star_sum") / F.sum("n")).alias("avg_stars")))
+
+
+def elite_member_activity(clean_reviews: DataFrame, users: DataFrame) -> DataFrame:
+    """Per elite year: members holding it, their review rows and mean stars.
+
+    Years come from splitting ``elite`` on commas and trimming; empty pieces
+    are dropped. Member rows repeating a user_id are copies and count once.
+    Reviews are counted per member first, so each year sums one row per member.
+    """
+    years = (users.where(F.col("user_id").isNotNull() & F.col("elite").isNotNull())
+             .select("user_id", F.explode(F.split("elite", ",")).alias("raw"))
+             .select("user_id", F.trim("raw").alias("elite_year"))
+             .where(F.col("elite_year") != "").distinct())
+    per_member = (clean_reviews.groupBy("user_id")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("star_sum")))
+    return (years.join(per_member, "user_id", "left").groupBy("elite_year")
+            .agg(F.count(F.lit(1)).alias("n_members"),
+                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_reviews"),
+                 (F.sum("star_sum") / F.sum("n")).alias("avg_stars")))

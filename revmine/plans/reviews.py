@@ -175,6 +175,11 @@ def category_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                        load_businesses(spark, data_dir))
 
 
+def elite_member_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.elite_member_activity(load_reviews(spark, data_dir),
+                                     read_named(spark, data_dir, "users"))
+
+
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_users(_reviews(spark, data_dir))
 
@@ -364,3 +369,14 @@ per AS (SELECT business_id, count(*) AS n, sum(stars) AS s FROM cur GROUP BY bus
 SELECT category, count(*) AS n_businesses, CAST(coalesce(sum(per.n), 0) AS BIGINT) AS n_reviews,
        sum(per.s) / sum(per.n) AS avg_stars
 FROM lab LEFT JOIN per ON per.business_id = lab.business_id GROUP BY category"""
+
+ELITE_MEMBER_ACTIVITY_SQL = f"""
+WITH {_VALID_REVIEWS_CTE},
+yrs AS (SELECT DISTINCT user_id, elite_year FROM (
+          SELECT user_id, trim(unnest(string_split(elite, ','))) AS elite_year
+          FROM users WHERE user_id IS NOT NULL AND elite IS NOT NULL)
+        WHERE elite_year <> ''),
+per AS (SELECT user_id, count(*) AS n, sum(stars) AS s FROM cur GROUP BY user_id)
+SELECT elite_year, count(*) AS n_members, CAST(coalesce(sum(per.n), 0) AS BIGINT) AS n_reviews,
+       sum(per.s) / sum(per.n) AS avg_stars
+FROM yrs LEFT JOIN per ON per.user_id = yrs.user_id GROUP BY elite_year"""
