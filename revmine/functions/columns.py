@@ -34,16 +34,13 @@ def space_tokens(text: Column) -> Column:
     return F.split(text, " ", -1)
 
 
-def token_shingles(tokens: Column, width: int = 3) -> Column:
-    """Array of the runs of ``width`` consecutive tokens joined by single spaces.
+def shifted_tokens(tokens: Column, width: int = 3) -> Column:
+    """Array of structs (t0, .., t{width-1}): each token with the ones after it.
 
-    ``tokens`` should be a column reference, not an expression, so the
-    array is built once per row rather than once per element access.
-    Fewer than ``width`` tokens give an empty array.
+    Built from shifted slices with ``arrays_zip``, which pads the shorter
+    slices with nulls; a struct whose last field is null starts fewer than
+    ``width`` tokens before the end. No lambda is involved, so the whole
+    expression stays in generated code.
     """
-    n = F.size(tokens)
-    runs = F.transform(
-        F.sequence(F.lit(0), n - width),
-        lambda i: F.concat_ws(" ", *[F.get(tokens, i + k) for k in range(width)]),
-    )
-    return F.when(n >= width, runs).otherwise(F.array().cast("array<string>"))
+    return F.arrays_zip(*[F.slice(tokens, k + 1, F.size(tokens)).alias(f"t{k}")
+                          for k in range(width)])

@@ -242,3 +242,9 @@ def test_modularity_of_components(spark):
     # Two components: L = (2, 1), D = (4, 2), m = 3.
     expected = (2 / 3 - (4 / 6) ** 2) + (1 / 3 - (2 / 6) ** 2)
     assert math.isclose(row.modularity, expected) and row.n_communities == 2 and row.n_edges == 3
+
+
+def test_shingles_keep_empty_tokens_and_line_breaks(spark):
+    rows = [("r1", "a  b\nc d"), ("r2", "x y"), ("r3", None), ("r1", "a  b\nc d")]
+    shingles = similarity.review_shingles(spark.createDataFrame(rows, "review_id string, text string"))
+    assert sorted(tuple(r) for r in shingles.collect()) == [("r1", " b\nc d"), ("r1", "a  b\nc")]
