@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revmine.operators.ids import encode_ids
+from revmine.operators.ids import decode_ids, encode_ids
 
 DEFAULT_WEIGHT = 0.1
 # Variances at or below this count as zero (constant or single co-ratings).
@@ -210,10 +210,13 @@ def predict_als(train: DataFrame, queries: DataFrame, rank: int = 2, max_iter: i
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="u", itemCol="i",
               ratingCol="residual", coldStartStrategy="nan", nonnegative=False)
     model = als.fit(residual)
-    pairs = (queries.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
-             .select("user_id", "business_id").distinct()
-             .join(user_codes, "user_id").join(item_codes, "business_id"))
-    scores = (model.transform(pairs)
+    coded_pairs = (queries.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
+                   .select("user_id", "business_id").distinct()
+                   .join(user_codes, "user_id").join(item_codes, "business_id")
+                   .select("u", "i"))
+    scored = model.transform(coded_pairs)
+    decoded = decode_ids(decode_ids(scored, users, "user_id", "u"), items, "business_id", "i")
+    scores = (decoded
               .join(b_item, "business_id", "left").join(b_user, "user_id", "left")
               .crossJoin(F.broadcast(mean))
               .select("user_id", "business_id",
