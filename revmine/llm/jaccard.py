@@ -10,7 +10,7 @@ similarity of at least 0.75. The join follows prefix filtering:
   (a suffix filter) bound the possible overlap before sets are compared.
 
 Texts with equal sets take part once. In each group of candidates, members are
-compared with a leader first; what is then connected needs no further pairs, and
+compared with two leaders first; what is then connected needs no further pairs, and
 all remaining pairs across components are verified. A large group of near copies
 therefore costs a few comparisons per member, and no link between components is lost.
 
@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revmine.llm.tables import components, documents, fixed_table, id_and_text, key_filter, may_hold
@@ -32,7 +33,7 @@ from revmine.session import materialize
 
 SHINGLE_WORDS = 5
 SLOT_BITS = 18
-LEADER_ROUNDS = 2
+LEADERS = 2
 CELLS = 32
 
 
@@ -65,60 +66,66 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(counts[slot])], ["slot", "n"])
 
 
-def _prefixes(frequency):
-    """Per text: its set's key, size and first shingles in order of frequency.
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, sets, keys in _sets(batches):
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys)], ["doc_id", "n", "key"])
 
-    A set that the task has already seen gets no prefix again.
-    """
+
+def _prefixes(frequency):
+    """The first shingles of every set that the task has not seen yet, from rare to frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, seen = frequency.value, {0}
-        for batch, sets, keys in _sets(batches):
-            prefixes = []
-            for found, key in zip(sets, keys.tolist()):
-                if key in seen:
-                    prefixes.append(None)
-                    continue
-                seen.add(key)
+        for _, sets, keys in _sets(batches):
+            new = [(s, k) for s, k in zip(sets, keys.tolist()) if not (k in seen or seen.add(k))]
+            firsts = []
+            for found, _ in new:
                 often = table[(found >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
-                size = len(found) - (3 * len(found) + 3) // 4 + 1
-                prefixes.append(found[np.argsort(often, kind="stable")[:size]].view(np.int64))
+                firsts.append(found[np.argsort(often, kind="stable")[:len(found) - (3 * len(found) + 3) // 4 + 1]])
+            sizes = [len(f) for f in firsts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys),
-                 pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "n", "key", "prefix"])
+                [pa.array(np.repeat(np.array([k for _, k in new], np.int64), sizes)),
+                 pa.array(np.repeat(np.array([len(s) for s, _ in new], np.int32), sizes)),
+                 pa.array(np.concatenate([np.zeros(0, np.int32), *(np.arange(n, dtype=np.int32) for n in sizes)])),
+                 pa.array(np.concatenate([np.zeros(0, np.uint64), *firsts]).view(np.int64))],
+                ["key", "n", "place", "shingle"])
     return run
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by (shingle, n, key), keep those whose shingle occurs in two or more sets."""
-    kept: pa.RecordBatch | None = None  # the last row, undecided, and whether its shingle came before
-    joined = False
+    """From rows sorted by (shingle, n, key), keep those that may link with another.
+
+    The next smaller set must be large enough, or the next larger one small enough for what
+    this set has left after the shared shingle.
+    """
+    kept: pa.RecordBatch | None = None  # the last row, undecided
+    below = False  # whether a smaller set is close enough to it
     for batch in batches:
         if not batch.num_rows:
             continue
         if kept is not None:
             batch = pa.concat_batches([kept, batch])
         shingle, key = (batch.column(c).to_numpy() for c in ("shingle", "key"))
+        new = np.concatenate(([True], (shingle[1:] != shingle[:-1]) | (key[1:] != key[:-1])))
+        batch = batch.filter(pa.array(new))
+        shingle, n, place = (batch.column(c).to_numpy().astype(np.int64) for c in ("shingle", "n", "place"))
         same = shingle[1:] == shingle[:-1]
-        new = np.concatenate(([True], ~(same & (key[1:] == key[:-1]))))
-        batch, shingle = batch.filter(pa.array(new)), shingle[new]
-        same = shingle[1:] == shingle[:-1]
-        keep = np.concatenate(([joined], same)) | np.concatenate((same, [False]))
-        kept, joined = batch.slice(batch.num_rows - 1), bool(keep[-1])
-        yield batch.slice(0, batch.num_rows - 1).filter(pa.array(keep[:-1]))
-    if kept is not None and joined:
+        lower = np.concatenate(([below], same & (4 * n[:-1] >= 3 * n[1:])))
+        upper = same & (3 * n[1:] <= 4 * n[:-1] - 7 * place[:-1])
+        kept, below = batch.slice(batch.num_rows - 1), bool(lower[-1])
+        yield batch.slice(0, batch.num_rows - 1).filter(pa.array(lower[:-1] | upper))
+    if kept is not None and below:
         yield kept
 
 
 def _members(wanted):
-    """The whole sets of the texts whose key may be wanted."""
+    """The whole sets of the documents that may be wanted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, seen = wanted.value, {0}
-        for _, sets, keys in _sets(batches):
-            found = [(k, s.tobytes()) for k, s, m in zip(keys.tolist(), sets, may_hold(bits, keys).tolist())
-                     if m and not (k in seen or seen.add(k))]
+        for batch, sets, keys in _sets(batches):
+            ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy()
+            at = np.flatnonzero(may_hold(wanted.value, ids) & (keys != 0))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k for k, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())],
-                ["key", "members"])
+                [pa.array(keys[at]), pa.array([sets[i].tobytes() for i in at], pa.binary())], ["key", "members"])
     return run
 
 
@@ -141,7 +148,8 @@ _CELL_EDGES = np.arange(CELLS, dtype=np.uint64) * np.uint64((1 << 64) // CELLS)
 
 
 def _verify(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs whose sets really are similar enough."""
+    """Pairs whose sets really are similar enough, each checked once."""
+    pairs = pairs.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
     one = members.select(F.col("key").alias("a"), F.col("members").alias("members_a"))
     other = members.select(F.col("key").alias("b"), F.col("members").alias("members_b"))
     return materialize(pairs.join(one, "a").join(other, "b").mapInArrow(_linked, "a long, b long"), "links")
@@ -163,38 +171,33 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     spark, texts = docs.sparkSession, id_and_text(docs)
     counts = texts.mapInArrow(_count_slots, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     frequency = spark.sparkContext.broadcast(fixed_table(counts, 1 << SLOT_BITS))
-    profiles = materialize(texts.mapInArrow(
-        _prefixes(frequency), "doc_id long, n long, key long, prefix array<long>"), "profiles")
-    rows = (profiles.where("prefix is not null")
-            .select("key", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
+    profiles = materialize(texts.mapInArrow(_profiles, "doc_id long, n long, key long"), "profiles")
+    rows = (texts.mapInArrow(_prefixes(frequency), "key long, n int, place int, shingle long")
             .repartition("shingle").sortWithinPartitions("shingle", "n", "key"))
     shared = materialize(rows.mapInArrow(_shared, rows.schema), "shared")
 
-    wanted = spark.sparkContext.broadcast(key_filter(shared, "key"))
-    members = materialize(texts.mapInArrow(_members(wanted), "key long, members binary")
-                          .dropDuplicates(["key"]), "members")
-
-    links = spark.createDataFrame([], "a long, b long")
-    labels = spark.createDataFrame([], "node long, root long")
-    for step in range(LEADER_ROUNDS + 1):
-        open_rows = shared.join(labels, shared["key"] == labels["node"], "left").select(
-            "shingle", "key", "n", "place", F.coalesce("root", "key").alias("root"))
-        if step < LEADER_ROUNDS:
-            size_class = F.floor(F.log("n") / F.log(F.lit(4 / 3)))
-            ranked = open_rows.withColumn("class", size_class)
-            leader = ranked.groupBy("shingle", "class").agg(
-                F.min_by(F.struct("key", "n", "place", "root"), F.xxhash64("key", F.lit(step))).alias("y"))
-            pairs = ranked.alias("x").join(leader, ["shingle", "class"]).where(
-                "x.root <> y.root and " + _possible("x", "y")).select("x.key", F.col("y.key").alias("other"))
-        else:
-            mixed = open_rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
-                "low <> high").select("shingle")
-            rest = open_rows.join(mixed, "shingle")
-            pairs = rest.alias("x").join(rest.alias("y"), "shingle").where(
-                "x.root < y.root and " + _possible("x", "y")).select("x.key", F.col("y.key").alias("other"))
-        pairs = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
-        links = links.union(_verify(pairs, members))
-        labels = components(links)
+    first = (profiles.join(shared.select("key").distinct(), "key").groupBy("key")
+             .agg(F.coalesce(F.min("doc_id"), F.lit(0)).alias("doc_id")))
+    wanted = spark.sparkContext.broadcast(key_filter(first, "doc_id"))
+    members = materialize(texts.mapInArrow(_members(wanted), "key long, members binary"), "members")
+
+    size_class = F.floor(F.log("n") / F.log(F.lit(4 / 3)))
+    ranked = shared.withColumn("class", size_class)
+    leaders = ranked.groupBy("shingle", "class").agg(F.array(*[
+        F.min_by(F.struct("key", "n", "place"), F.xxhash64("key", F.lit(i))) for i in range(LEADERS)]).alias("leaders"))
+    pairs = (ranked.join(leaders, ["shingle", "class"])
+             .select(F.struct("key", "n", "place").alias("x"), F.explode("leaders").alias("y"))
+             .where("x.key <> y.key and " + _possible("x", "y")))
+    links = _verify(pairs, members)
+    labels = components(links)
+
+    open_rows = shared.join(labels, shared["key"] == labels["node"], "left").select(
+        "shingle", "key", "n", "place", F.coalesce("root", "key").alias("root"))
+    mixed = open_rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    rest = open_rows.join(mixed.select("shingle"), "shingle")
+    pairs = (rest.alias("x").join(rest.alias("y"), "shingle").where("x.root < y.root and " + _possible("x", "y"))
+             .select(F.struct("x.key").alias("x"), F.struct("y.key").alias("y")))
+    labels = components(links.union(_verify(pairs, members)))
 
     classes = profiles.join(labels, profiles["key"] == labels["node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("key") != 0, F.coalesce("root", "key")).alias("class"))
