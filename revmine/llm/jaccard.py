@@ -10,7 +10,7 @@ similarity of at least 0.75. The join follows prefix filtering:
   (a suffix filter) bound the possible overlap before sets are compared.
 
 Texts with equal sets take part once. In each group of candidates, members are
-compared with two leaders first; what is then connected needs no further pairs, and
+compared with a few leaders first; what is then connected needs no further pairs, and
 all remaining pairs across components are verified. A large group of near copies
 therefore costs a few comparisons per member, and no link between components is lost.
 
@@ -33,8 +33,7 @@ from revmine.session import materialize
 
 SHINGLE_WORDS = 5
 SLOT_BITS = 18
-LEADERS = 2
-CELLS = 32
+LEADERS = 8
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
@@ -118,41 +117,61 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield kept
 
 
-def _members(wanted):
-    """The whole sets of the documents that may be wanted."""
+def _cells(found: np.ndarray) -> np.ndarray:
+    """How many of a set's hashes fall into each of about ``n / 2`` equal ranges."""
+    bits = max(int(len(found)).bit_length() - 2, 0)
+    return np.bincount((found >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64), minlength=1 << bits).astype(np.uint16)
+
+
+def _wanted_sets(wanted, whole: bool):
+    """The sets of the documents that may be wanted, whole or as counts by cell."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets, keys in _sets(batches):
             ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy()
             at = np.flatnonzero(may_hold(wanted.value, ids) & (keys != 0))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[at]), pa.array([sets[i].tobytes() for i in at], pa.binary())], ["key", "members"])
+                [pa.array(keys[at]), pa.array([len(sets[i]) for i in at], pa.int32()),
+                 pa.array([(sets[i] if whole else _cells(sets[i])).tobytes() for i in at], pa.binary())], ["key", "n", "body"])
     return run
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for one, other in zip(batch.column("members_a"), batch.column("members_b")):
-            x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (one, other))
-            cells = [np.searchsorted(v, _CELL_EDGES) for v in (x, y)]
-            least = np.minimum(np.diff(cells[0]), np.diff(cells[1])).sum() + min(len(x) - cells[0][-1], len(y) - cells[1][-1])
-            if 175 * least < 75 * (len(x) + len(y)):
-                keep.append(False)
-                continue
-            at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-            keep.append(bool(175 * np.count_nonzero(y[at] == x) >= 75 * (len(x) + len(y))))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _common(x: np.ndarray, y: np.ndarray) -> int:
+    at = np.minimum(np.searchsorted(y, x), len(y) - 1)
+    return int(np.count_nonzero(y[at] == x))
+
+
+def _common_at_most(x: np.ndarray, y: np.ndarray) -> int:
+    """Suffix filter: equal hashes fall into equal cells, so no more can be common than these allow."""
+    size = min(len(x), len(y))
+    x, y = (v.reshape(size, -1).sum(axis=1) for v in (x, y))
+    return int(np.minimum(x, y).sum())
 
 
-_CELL_EDGES = np.arange(CELLS, dtype=np.uint64) * np.uint64((1 << 64) // CELLS)
+def _similar(whole: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind, common = (np.uint64, _common) if whole else (np.uint16, _common_at_most)
+        for batch in batches:
+            total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            shared = [common(np.frombuffer(x.as_buffer(), kind), np.frombuffer(y.as_buffer(), kind))
+                      for x, y in zip(batch.column("body_a"), batch.column("body_b"))]
+            yield batch.select(["a", "b"]).filter(pa.array(175 * np.array(shared, np.int64) >= 75 * total, pa.bool_()))
+    return run
+
 
+def _narrow(pairs: DataFrame, texts: DataFrame, profiles: DataFrame, whole: bool) -> DataFrame:
+    """Keep the (a, b) pairs of keys whose sets are, or by their cells may be, similar enough."""
+    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    first = profiles.join(keys, "key").groupBy("key").agg(F.coalesce(F.min("doc_id"), F.lit(0)).alias("doc_id"))
+    wanted = texts.sparkSession.sparkContext.broadcast(key_filter(first, "doc_id"))
+    sets = materialize(texts.mapInArrow(_wanted_sets(wanted, whole), "key long, n int, body binary"), "sets")
+    one, other = (sets.select(F.col("key").alias(c), F.col("n").alias(f"n_{c}"), F.col("body").alias(f"body_{c}")) for c in "ab")
+    return materialize(pairs.join(one, "a").join(other, "b").mapInArrow(_similar(whole), "a long, b long"), "pairs")
 
-def _verify(pairs: DataFrame, members: DataFrame) -> DataFrame:
+
+def _verify(pairs: DataFrame, texts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Pairs whose sets really are similar enough, each checked once."""
-    pairs = pairs.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
-    one = members.select(F.col("key").alias("a"), F.col("members").alias("members_a"))
-    other = members.select(F.col("key").alias("b"), F.col("members").alias("members_b"))
-    return materialize(pairs.join(one, "a").join(other, "b").mapInArrow(_linked, "a long, b long"), "links")
+    pairs = materialize(pairs.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct(), "pairs")
+    return _narrow(_narrow(pairs, texts, profiles, whole=False), texts, profiles, whole=True)
 
 
 def _possible(x: str, y: str) -> str:
@@ -176,11 +195,6 @@ def similar_texts(docs: DataFrame) -> DataFrame:
             .repartition("shingle").sortWithinPartitions("shingle", "n", "key"))
     shared = materialize(rows.mapInArrow(_shared, rows.schema), "shared")
 
-    first = (profiles.join(shared.select("key").distinct(), "key").groupBy("key")
-             .agg(F.coalesce(F.min("doc_id"), F.lit(0)).alias("doc_id")))
-    wanted = spark.sparkContext.broadcast(key_filter(first, "doc_id"))
-    members = materialize(texts.mapInArrow(_members(wanted), "key long, members binary"), "members")
-
     size_class = F.floor(F.log("n") / F.log(F.lit(4 / 3)))
     ranked = shared.withColumn("class", size_class)
     leaders = ranked.groupBy("shingle", "class").agg(F.array(*[
@@ -188,7 +202,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     pairs = (ranked.join(leaders, ["shingle", "class"])
              .select(F.struct("key", "n", "place").alias("x"), F.explode("leaders").alias("y"))
              .where("x.key <> y.key and " + _possible("x", "y")))
-    links = _verify(pairs, members)
+    links = _verify(pairs, texts, profiles)
     labels = components(links)
 
     open_rows = shared.join(labels, shared["key"] == labels["node"], "left").select(
@@ -197,7 +211,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     rest = open_rows.join(mixed.select("shingle"), "shingle")
     pairs = (rest.alias("x").join(rest.alias("y"), "shingle").where("x.root < y.root and " + _possible("x", "y"))
              .select(F.struct("x.key").alias("x"), F.struct("y.key").alias("y")))
-    labels = components(links.union(_verify(pairs, members)))
+    labels = components(links.union(_verify(pairs, texts, profiles)))
 
     classes = profiles.join(labels, profiles["key"] == labels["node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("key") != 0, F.coalesce("root", "key")).alias("class"))
