@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "predict":
         recommend.run_prediction_job(spark, args.paths[0], args.paths[1], args.case, args.out)
     elif args.job == "communities":
-        graph.run_girvan_newman_job(spark, *args.paths)
+        graph.run_friend_communities(spark, *args.paths)
     elif args.job == "load-reviews":
         reviews.run_load_reviews(spark, *args.paths)
 

@@ -195,19 +195,25 @@ def son_candidates(pairs: DataFrame, support: int, chunks: int = 2) -> DataFrame
 def itemset_support(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     """Support of every candidate over all baskets, zero included.
 
-    Requires a subset-closed candidate family (as SON's pass 1 produces):
-    occurrences grow level by level and are kept only while they are
-    candidates. Items are compared as whole ids.
+    Occurrences grow level by level: a set's from those of the two sets that lack
+    its last or second-last item, so these are followed too, candidates or not.
+    Items are compared as whole ids.
     """
-    cands = candidates.select("itemset", F.size("itemset").cast("int").alias("size"))
+    cands = candidates.select(F.array_sort("itemset").alias("itemset"), F.size("itemset").cast("int").alias("size"))
     cands = materialize(cands, "son-candidates")
     max_size = cands.agg(F.max("size")).first()[0] or 0
+    levels = {max_size: cands.where(F.col("size") == max_size).select("itemset")}
+    for size in range(max_size - 1, 0, -1):
+        above, own = levels[size + 1], cands.where(F.col("size") == size).select("itemset")
+        levels[size] = materialize(
+            own.union(above.select(F.slice("itemset", 1, size)))
+            .union(above.select(F.concat(F.slice("itemset", 1, size - 1), F.slice("itemset", size + 1, 1)))).distinct(),
+            "son-followed")
     occ = _singletons(pairs)
     counted = []
     size = 1
     while size <= max_size:
-        level = cands.where(F.col("size") == size).select("itemset")
-        occ = materialize(occ.join(level, "itemset", "left_semi"), "son-support-occurrences")
+        occ = materialize(occ.join(levels[size], "itemset", "left_semi"), "son-support-occurrences")
         counted.append(occ.groupBy("itemset").agg(F.count(F.lit(1)).alias("support")))
         size += 1
         if size <= max_size:
@@ -321,9 +327,9 @@ def itemset_report_lines(candidates: DataFrame, frequent: DataFrame) -> DataFram
 def report_text(lines: DataFrame) -> DataFrame:
     """Report lines in file order: each section header, then each line and a blank line."""
     order = F.when(F.col("section") == CANDIDATES_SECTION, 0).otherwise(1)
-    headers = (lines.select("section").distinct()
-               .select("section", F.lit(0).alias("size"), F.lit(0).alias("part"),
-                       F.col("section").alias("value")))
+    headers = lines.sparkSession.createDataFrame(
+        [(name, 0, 0, name) for name in (CANDIDATES_SECTION, FREQUENT_SECTION)],
+        "section string, size int, part int, value string")
     body = lines.select("section", "size", F.lit(1).alias("part"), F.col("line").alias("value"))
     blank = lines.select("section", "size", F.lit(2).alias("part"), F.lit("").alias("value"))
     return (headers.unionByName(body).unionByName(blank)

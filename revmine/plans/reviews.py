@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revmine.functions.columns import utc_day
 from revmine.operators import reviews as ops
 from revmine.sources import loaders, sinks
 from revmine.sources.readers import read_businesses, read_named, read_reviews
@@ -189,6 +190,13 @@ def approx_distinct_users_by_state(spark: SparkSession, data_dir: str) -> DataFr
                                               _businesses(spark, data_dir))
 
 
+def review_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows and mean stars per business and UTC month, to spot rating drift."""
+    rows = read_named(spark, data_dir, "reviews").where("date is not null")
+    return (rows.groupBy("business_id", F.trunc(utc_day(F.col("date")), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("avg_stars")))
+
+
 # --- reference SQL over the same tables (DuckDB dialect) ----------------------
 
 _VALID_REVIEWS_CTE = """
@@ -380,3 +388,8 @@ per AS (SELECT user_id, count(*) AS n, sum(stars) AS s FROM cur GROUP BY user_id
 SELECT elite_year, count(*) AS n_members, CAST(coalesce(sum(per.n), 0) AS BIGINT) AS n_reviews,
        sum(per.s) / sum(per.n) AS avg_stars
 FROM yrs LEFT JOIN per ON per.user_id = yrs.user_id GROUP BY elite_year"""
+
+REVIEW_MONTH_TREND_SQL = """
+SELECT business_id, CAST(date_trunc('month', date AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(*) AS n_reviews, avg(stars) AS avg_stars
+FROM reviews WHERE date IS NOT NULL GROUP BY business_id, month"""

@@ -16,16 +16,21 @@ def _run_to_end(query) -> None:
         raise query.exception()
 
 
+def _reviews(data_dir: str) -> str:
+    """The review table as a glob, which a stream reads whether it is one file or a folder of parts."""
+    return f"{data_dir.rstrip('/')}/{{reviews}}.parquet"
+
+
 def review_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = scratch_path(spark, "profile-stream"), scratch_path(spark, "profile-stream-ckpt")
-    source = stream.review_stream(spark, data_dir, "reviews.parquet")
+    source = stream.review_stream(spark, _reviews(data_dir))
     _run_to_end(stream.start_review_profile(source, out, ckpt, available_now=True))
     return stream.read_review_profile(spark, out)
 
 
 def state_stars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = scratch_path(spark, "state-stream"), scratch_path(spark, "state-stream-ckpt")
-    source = stream.review_stream(spark, data_dir, "reviews.parquet")
+    source = stream.review_stream(spark, _reviews(data_dir))
     businesses = read_named(spark, data_dir, "businesses")
     _run_to_end(stream.start_state_stars(source, businesses, out, ckpt, available_now=True))
     return stream.read_state_stars(spark, out)
@@ -33,7 +38,7 @@ def state_stars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_business_reviews_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = scratch_path(spark, "daily-stream"), scratch_path(spark, "daily-stream-ckpt")
-    source = stream.review_stream(spark, data_dir, "reviews.parquet")
+    source = stream.review_stream(spark, _reviews(data_dir))
     _run_to_end(stream.start_daily_business_reviews(source, out, ckpt, available_now=True))
     return stream.read_daily_business_reviews(spark, out)
 

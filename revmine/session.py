@@ -64,33 +64,3 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (as ``--py-files`` would).
-
-    Zips the package once per application on the driver and adds it with
-    ``addPyFile``, which serves the archive to every executor; grouped-map
-    functions need it. Nothing is shipped when the package is installed on
-    the workers already and ``REVMINE_SKIP_SHIP`` is set.
-    """
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED or os.environ.get("REVMINE_SKIP_SHIP"):
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="revmine-package-"), "revmine.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for root, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(key)

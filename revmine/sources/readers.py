@@ -2,12 +2,13 @@
 
 The format follows the path's suffix unless given. JSON lines fail on an
 unparseable record; CSV is read by position under the declared schema, so a
-file's own header names do not matter.
+file's own header names, extra fields and short lines do not matter.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revmine.sources import schemas
@@ -30,11 +31,24 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     if fmt == "json":
         return reader.option("mode", "FAILFAST").json(path)
     if fmt == "csv":
-        return (reader.option("header", header).option("mode", "FAILFAST")
-                .option("enforceSchema", True).csv(path))
+        return _read_csv(spark, path, schema, header)
     return reader.parquet(path)
 
 
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool) -> DataFrame:
+    """Fields by position: missing ones are null, further ones are ignored.
+
+    A header repeated inside the file is dropped where a column isn't text; any other value
+    that its type can't hold fails the read.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    rows = spark.read.schema(text).option("header", header).option("enforceSchema", True).csv(path)
+    for field in schema:
+        if field.dataType != T.StringType():
+            rows = rows.where(~F.col(field.name).eqNullSafe(F.lit(field.name)))
+    return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -161,21 +161,22 @@ def test_betweenness_matches_brute_force_and_laws(spark, small_friend_graph):
     for e, v in expected.items():
         assert math.isclose(got[e], v, rel_tol=1e-9, abs_tol=1e-9)
     assert math.isclose(sum(got.values()), brute.distance_sum(pairs), rel_tol=1e-9)
-    full = graph.sample_sources(edges, 1.0)
+    full = graph.sample_sources(edges, 10_000)
     sampled = {(r.src, r.dst): r.betweenness
                for r in graph.edge_betweenness(edges, full[0], full[1]).collect()}
     assert all(math.isclose(sampled[e], v, abs_tol=1e-9) for e, v in got.items())
 
 
-def test_girvan_newman_matches_brute_force(spark, small_friend_graph):
+def test_sampled_betweenness_estimates_the_total(spark, small_friend_graph):
+    edges, pairs = small_friend_graph
+    total = sum(brute.betweenness(pairs).values())
+    sources, scale = graph.sample_sources(edges, len({v for e in pairs for v in e}) // 2)
+    got = graph.edge_betweenness(edges, sources, scale).agg({"betweenness": "sum"}).first()[0]
+    assert scale >= 2 and 0.6 * total < got < 1.4 * total
+
+
+def test_girvan_newman_round_matches_brute_force(spark, small_friend_graph):
     edges, pairs = small_friend_graph
-    label, q = brute.girvan_newman(pairs)
-    got = {r.user_id: (r.community, r.modularity) for r in graph.girvan_newman(edges).collect()}
-    assert {v: c for v, (c, _) in got.items()} == label
-    assert all(math.isclose(m, q, abs_tol=1e-9) for _, m in got.values())
-    label2, q2 = brute.girvan_newman(pairs, max_rounds=2)
-    two = {r.user_id: r.community for r in graph.girvan_newman(edges, max_rounds=2).collect()}
-    assert two == label2
     one = {r.user_id: r.community for r in graph.girvan_newman_round(edges).collect()}
     verts = {v for e in pairs for v in e}
     after = brute.components(verts, {e for e, s in brute.betweenness(pairs).items()
@@ -183,12 +184,9 @@ def test_girvan_newman_matches_brute_force(spark, small_friend_graph):
     assert one == after
 
 
-def test_coreview_communities_match_brute_force(spark, sf0001):
-    edges = graph_plans.coreview_edges(spark, sf0001)
-    pairs = [(r.src, r.dst) for r in edges.collect()]
-    got = {r.user_id: r.community for r in graph_plans.coreview_communities(spark, sf0001).collect()}
-    if not pairs:
-        assert got == {}
-        return
-    label, _ = brute.girvan_newman(pairs)
-    assert got == label
+def test_communities_recover_planted_groups(spark):
+    groups = [[f"{g}{i}" for i in range(8)] for g in "abcde"]
+    pairs = [(a, b) for g in groups for a in g for b in g if a < b]
+    pairs += [(groups[i][0], groups[i + 1][1]) for i in range(4)]
+    rows = graph.communities(spark.createDataFrame(pairs, "src string, dst string")).collect()
+    assert {r.user_id: r.community for r in rows} == {v: g[0] for g in groups for v in g}

@@ -221,7 +221,7 @@ def test_betweenness_splits_equal_paths(spark):
 
 def test_girvan_newman_two_triangles(spark):
     edges = _edges(spark, "ab ac bc cd de df ef")
-    for result in (graph.girvan_newman(edges), graph.girvan_newman_round(edges)):
+    for result in (graph.communities(edges), graph.girvan_newman_round(edges)):
         rows = {r.user_id: (r.community, round(r.modularity, 6)) for r in result.collect()}
         q = round(5 / 14, 6)
         assert rows == {"a": ("a", q), "b": ("a", q), "c": ("a", q),
