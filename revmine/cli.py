@@ -7,6 +7,8 @@
     python -m revmine.cli similar-businesses VISITS OUT
     python -m revmine.cli predict TRAIN QUERIES CASE OUT       (1 ALS, 2 user-based, 3 item-based)
     python -m revmine.cli communities USERS OUT
+    python -m revmine.cli rules SUPPORT CONFIDENCE VISITS OUT
+    python -m revmine.cli split-ratings REVIEWS TRAIN_OUT VALIDATION_OUT
     python -m revmine.cli load-reviews REVIEWS OUT_DIR
 
 Inputs may be Parquet, JSON lines or CSV, chosen by the file suffix.
@@ -39,6 +41,11 @@ def main(argv: list[str] | None = None) -> None:
     pred.add_argument("case", type=int, choices=[1, 2, 3])
     pred.add_argument("out")
     sub.add_parser("communities").add_argument("paths", nargs=2)
+    rules = sub.add_parser("rules")
+    rules.add_argument("support", type=int)
+    rules.add_argument("confidence", type=float)
+    rules.add_argument("paths", nargs=2)
+    sub.add_parser("split-ratings").add_argument("paths", nargs=3)
     sub.add_parser("load-reviews").add_argument("paths", nargs=2)
     args = parser.parse_args(argv)
 
@@ -58,6 +65,10 @@ def main(argv: list[str] | None = None) -> None:
         recommend.run_prediction_job(spark, args.paths[0], args.paths[1], args.case, args.out)
     elif args.job == "communities":
         graph.run_friend_communities(spark, *args.paths)
+    elif args.job == "rules":
+        itemsets.run_association_rules_job(spark, args.support, args.confidence, *args.paths)
+    elif args.job == "split-ratings":
+        recommend.run_rating_split_job(spark, *args.paths)
     elif args.job == "load-reviews":
         reviews.run_load_reviews(spark, *args.paths)
 

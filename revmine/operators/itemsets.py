@@ -303,6 +303,24 @@ def frequent_itemsets(pairs: DataFrame, support: int, method: str = "fpgrowth",
     raise ValueError(f"unknown method {method!r}")
 
 
+def association_rules(pairs: DataFrame, support: int, confidence: float) -> DataFrame:
+    """Rules "baskets with ``antecedent`` also hold ``consequent``", with one consequent.
+
+    ``support`` counts the baskets with both sides, ``confidence`` is its share of those with
+    the antecedent, and ``lift`` is confidence over the consequent's share of all baskets.
+    Every subset of a frequent itemset is frequent, so the itemset table holds all counts.
+    """
+    found = materialize(frequent_itemsets(pairs, support), "rule-itemsets")
+    split = (found.where("size > 1").select("itemset", "support", F.explode("itemset").alias("consequent"))
+             .withColumn("antecedent", F.array_remove("itemset", F.col("consequent"))))
+    left = found.select(F.col("itemset").alias("antecedent"), F.col("support").alias("n_left"))
+    right = found.where("size = 1").select(F.col("itemset")[0].alias("consequent"), F.col("support").alias("n_right"))
+    return (split.join(left, "antecedent").withColumn("confidence", F.col("support") / F.col("n_left"))
+            .where(F.col("confidence") >= confidence).join(right, "consequent")
+            .select("antecedent", "consequent", "support", "confidence",
+                    (F.col("confidence") * count_baskets(pairs) / F.col("n_right")).alias("lift")))
+
+
 # --- text report ---------------------------------------------------------------------
 
 def _itemset_text(itemset: Column) -> Column:

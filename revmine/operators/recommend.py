@@ -35,6 +35,24 @@ def leave_one_out(stars: Column, star_sum: Column, n: Column) -> Column:
     return F.when(n > 1, (star_sum - stars) / (n - 1)).otherwise(stars)
 
 
+def split_ratings(reviews: DataFrame) -> DataFrame:
+    """Ratings from reviews: user_id, business_id, stars and split.
+
+    A pair's latest valid review counts (the greatest stars among equal dates). Of members with
+    several ratings the latest one is for validation (the smallest business_id among equal
+    dates); all others are for training.
+    """
+    valid = reviews.where("user_id is not null and business_id is not null and date is not null "
+                          "and stars between 1 and 5")
+    ratings = (valid.groupBy("user_id", "business_id").agg(F.max(F.struct("date", "stars")).alias("v"))
+               .select("user_id", "business_id", "v.date", "v.stars"))
+    age = F.struct(-F.unix_micros("date"), F.col("business_id"))
+    held = (ratings.groupBy("user_id").agg(F.min_by("business_id", age).alias("held"), F.count(F.lit(1)).alias("n"))
+            .where("n > 1").select("user_id", "held"))
+    split = F.when(F.col("business_id") == F.col("held"), "validation").otherwise("train")
+    return ratings.join(held, "user_id", "left").select("user_id", "business_id", "stars", split.alias("split"))
+
+
 def rating_baselines(train: DataFrame, entity_col: str, name: str) -> DataFrame:
     """Each rating with its entity's mean, rating count and leave-one-out mean."""
     stats = entity_stats(train, entity_col)
@@ -185,6 +203,9 @@ def rating_biases(train: DataFrame, damping: float = BIAS_DAMPING) -> tuple[Data
     return mean, business, member
 
 
+RATINGS_PER_BLOCK = 1_000_000  # so that the tasks that share a fit grow with the ratings
+
+
 def predict_als(train: DataFrame, queries: DataFrame, rank: int = 2, max_iter: int = 20,
                 reg: float = 0.5, seed: int = 42, damping: float = BIAS_DAMPING) -> DataFrame:
     """Biased matrix factorisation fitted by alternating least squares.
@@ -207,7 +228,8 @@ def predict_als(train: DataFrame, queries: DataFrame, rank: int = 2, max_iter: i
                 .join(user_codes, "user_id").join(item_codes, "business_id")
                 .select("u", "i", (F.col("stars") - F.col("mu") - F.col("b_item")
                                    - F.col("b_user")).alias("residual")))
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="u", itemCol="i",
+    blocks = 10 + train.count() // RATINGS_PER_BLOCK
+    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="u", itemCol="i",
               ratingCol="residual", coldStartStrategy="nan", nonnegative=False)
     model = als.fit(residual)
     coded_pairs = (queries.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())

@@ -6,7 +6,7 @@ least 2, so results neither vanish nor explode as the tables grow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revmine.operators import itemsets as ops
 from revmine.sources import loaders, sinks
@@ -22,6 +22,8 @@ USER_SUPPORT_FLOOR = 3
 BUSINESS_SUPPORT_FLOOR = 6
 QUALIFY_K = 5
 CHUNKS = 2
+RULE_SUPPORT = 10
+RULE_CONFIDENCE = 0.5
 
 
 def scaled_support(n_baskets: int, percent: int, floor: int) -> int:
@@ -118,6 +120,19 @@ def son_qualified_baskets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.son(pairs, s, CHUNKS)[1]
 
 
+def association_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    pairs = ops.basket_items(_visits(spark, data_dir), "user_id", "business_id")
+    return ops.association_rules(pairs, RULE_SUPPORT, RULE_CONFIDENCE)
+
+
+def run_association_rules_job(spark: SparkSession, support: int, confidence: float,
+                              visits_path: str, out_path: str) -> None:
+    """Mine rules from the visit log and write them as Parquet, strongest first."""
+    visits = loaders.load_interactions(read_interactions(spark, visits_path))
+    rules = ops.association_rules(ops.basket_items(visits, "user_id", "business_id"), support, confidence)
+    rules.orderBy(F.desc("lift"), "antecedent", "consequent").write.mode("overwrite").parquet(out_path)
+
+
 def itemset_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs, s = _user_pairs(spark, data_dir)
     counted, frequent = ops.son(pairs, s, CHUNKS)

@@ -1,8 +1,7 @@
 """Load steps: validate, deduplicate and type the raw exports.
 
-Each loader keeps one current row per key with a hash aggregate over the key
-(``max`` of an ordered struct), which combines map-side and so copes with hot
-keys without sorting whole groups.
+Reviews are compared only where a ``review_id`` repeats, which a count of the ids
+finds; all other rows pass through, and a query that needs no text moves none of theirs.
 """
 
 from __future__ import annotations
@@ -42,10 +41,13 @@ def current_reviews(valid: DataFrame) -> DataFrame:
     Rows still tied are settled by the remaining columns in table order,
     greatest first with null lowest, so loading is deterministic.
     """
+    repeated = (valid.groupBy("review_id").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("review_id"))
     rest = [c for c in REVIEW_COLUMNS if c not in ("review_id", "date", "text")]
     latest = F.max(F.struct("date", "text", *rest)).alias("v")
-    return (valid.groupBy("review_id").agg(latest)
-            .select("review_id", *[F.col(f"v.{c}").alias(c) for c in REVIEW_COLUMNS[1:]]))
+    chosen = (valid.join(repeated, "review_id", "left_semi").groupBy("review_id").agg(latest)
+              .select("review_id", *[F.col(f"v.{c}").alias(c) for c in REVIEW_COLUMNS[1:]]))
+    return valid.join(repeated, "review_id", "left_anti").select(*REVIEW_COLUMNS).unionByName(chosen)
 
 
 def load_reviews(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None,
-              header: str | None = None, single_file: bool = True,
+              header: str | None = None, single_file: bool = False,
               drop: list[str] | None = None) -> None:
     """Write rows as CSV with a header line.
 
     ``header`` replaces the column names in the header line (for example
     ``"business_id_1, business_id_2, similarity"``); leading spaces are kept.
+    With ``single_file`` one task writes everything, which suits short reports only.
     """
     out = df.orderBy(*order_by) if order_by else df
     if drop:

@@ -248,3 +248,32 @@ def test_shingles_keep_empty_tokens_and_line_breaks(spark):
     rows = [("r1", "a  b\nc d"), ("r2", "x y"), ("r3", None), ("r1", "a  b\nc d")]
     shingles = similarity.review_shingles(spark.createDataFrame(rows, "review_id string, text string"))
     assert sorted(tuple(r) for r in shingles.collect()) == [("r1", " b\nc d"), ("r1", "a  b\nc")]
+
+
+def test_association_rules(spark):
+    visits = [(u, b) for u in "1234" for b in "ab"] + [("5", "a"), ("6", "c"), ("1", "c"), ("2", "c")]
+    pairs = itemsets.basket_items(spark.createDataFrame(visits, "user string, item string"), "user", "item")
+    got = {(tuple(r.antecedent), r.consequent): (r.support, r.confidence, round(r.lift, 6))
+           for r in itemsets.association_rules(pairs, 2, 0.6).collect()}
+    assert got == {
+        (("a",), "b"): (4, 0.8, 1.2), (("b",), "a"): (4, 1.0, 1.2),
+        (("c",), "a"): (2, 2 / 3, 0.8), (("c",), "b"): (2, 2 / 3, 1.0),
+        (("a", "c"), "b"): (2, 1.0, 1.5), (("b", "c"), "a"): (2, 1.0, 1.2)}
+
+
+def test_latest_rating_is_held_back(spark):
+    rows = [("u", "a", 2.0, 1), ("u", "a", 4.0, 3), ("u", "a", 5.0, 3), ("u", "b", 1.0, 3), ("u", "c", 9.0, 9),
+            ("v", "a", 3.0, 1), ("v", "b", None, 2), (None, "b", 3.0, 2)]
+    table = spark.createDataFrame(rows, "user_id string, business_id string, stars double, day int") \
+        .withColumn("date", F.timestamp_seconds(F.col("day") * 86400))
+    got = {tuple(r) for r in recommend.split_ratings(table).collect()}
+    assert got == {("u", "a", 5.0, "validation"), ("u", "b", 1.0, "train"), ("v", "a", 3.0, "train")}
+
+
+def test_near_duplicate_reviews_across_rows_of_one_id(spark):
+    text = "one two three four five six seven eight"
+    rows = [("r1", text), ("r2", text + " nine"), ("r3", "one two three"), ("r3", text[8:]), ("r4", "too short"), ("r5", None)]
+    shingles = similarity.review_shingles(spark.createDataFrame(rows, "review_id string, text string"))
+    got = {(r.id_1, r.id_2): r.similarity
+           for r in similarity.similar_pairs(shingles.toDF("set_id", "member")).collect()}
+    assert got == {("r1", "r2"): 6 / 7, ("r1", "r3"): 5 / 6, ("r2", "r3"): 5 / 7}
