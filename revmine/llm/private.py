@@ -163,11 +163,13 @@ def train_tagger(examples: list[tuple[str, list[tuple[int, int, int]]]]) -> Tagg
         codes[i, :len(labels)] = [[names[f] for f in t] for t in sequence]
         truth[i, :len(labels)], mask[i, :len(labels)] = labels, True
     goal = np.eye(LABELS)[truth] * mask[..., None]
-    pairs = mask[:, 1:, None, None] * goal[:, :-1, :, None] * goal[:, 1:, None, :]
-    want_moves = pairs.sum(axis=(0, 1))
+    kinds, kind_of = np.unique(codes.reshape(-1, 8), axis=0, return_inverse=True)  # tokens with equal features
+    kind_of = kind_of.ravel()
+    pairs_of = lambda left, right: left.reshape(-1, LABELS).T @ right.reshape(-1, LABELS)  # sums over all neighbours
+    want_moves = pairs_of(goal[:, :-1], goal[:, 1:])
     state = [[np.zeros_like(p), np.zeros_like(p)] for p in (tagger.weights, tagger.moves)]
     for step in range(1, STEPS + 1):
-        scores = tagger.weights[codes].sum(axis=2)
+        scores = tagger.weights[kinds].sum(axis=1)[kind_of].reshape(n, longest, LABELS)
         moves = np.exp(tagger.moves)
         local = np.exp(scores - scores.max(axis=2, keepdims=True))
         ahead, behind = np.zeros_like(scores), np.ones_like(scores)
@@ -180,11 +182,13 @@ def train_tagger(examples: list[tuple[str, list[tuple[int, int, int]]]]) -> Tagg
             behind[:, t] = np.where(mask[:, t + 1, None], value / value.sum(axis=1, keepdims=True), 1.0)
         chance = ahead * behind
         chance /= chance.sum(axis=2, keepdims=True)
-        joint = ahead[:, :-1, :, None] * moves * (local[:, 1:] * behind[:, 1:])[:, :, None, :]
-        joint *= mask[:, 1:, None, None] / joint.sum(axis=(2, 3), keepdims=True)
+        left, right = ahead[:, :-1], local[:, 1:] * behind[:, 1:]
+        share = mask[:, 1:, None] / ((left @ moves) * right).sum(axis=2, keepdims=True)
+        joint = moves * pairs_of(left * share, right)
         error = (goal - chance) * mask[..., None]
-        slope = np.stack([np.bincount(codes.ravel(), np.repeat(error[..., k].ravel(), 8), len(names) + 1) for k in range(LABELS)], axis=1)
-        for value, gradient, (mean, square) in zip((tagger.weights, tagger.moves), (slope, want_moves - joint.sum(axis=(0, 1))), state):
+        by_kind = [np.bincount(kind_of, error[..., k].ravel(), len(kinds)) for k in range(LABELS)]
+        slope = np.stack([np.bincount(kinds.ravel(), np.repeat(e, 8), len(names) + 1) for e in by_kind], axis=1)
+        for value, gradient, (mean, square) in zip((tagger.weights, tagger.moves), (slope, want_moves - joint), state):
             gradient = gradient / n - 1e-4 * value
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
