@@ -1,13 +1,14 @@
 """Language-model scores from a weighted backoff automaton.
 
-Smoothed word counts are the automaton's start state; each of the corpus's most frequent words
-is a state of its own, entered by reading the word. A state has weighted arcs for the words seen
-after it often enough; any other word takes the failure arc, whose weight is what smoothing left,
-back to the start state. One pass from left to right carries the state and adds up log10
-probabilities. The probabilities after every state sum to 1, with one class for unknown words.
-
-The arcs between frequent words fit a table of fixed size. The vocabulary has no bound: counts
-are summed by word across the cluster, and each chunk of documents gets only those of its words.
+The automaton's states are the n-grams that occur in training, up to ``ORDER - 1`` words long.
+A state has a weighted arc for every word seen after it and a failure arc to the state without
+its first word; smoothed word counts are the start state. One pass from left to right adds up
+log10 probabilities. The probabilities after every state sum to 1, with one class for unknown
+words.
+
+All n-grams count, however rare, so the automaton grows with the corpus and no machine holds it
+whole. Texts are packed into chunks. Each chunk sends its distinct n-grams' hashes, sorted, to the
+tasks that own their ranges and gets the corpus's counts back in the same order.
 """
 
 from __future__ import annotations
@@ -16,16 +17,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revmine.llm.language import held_out
-from revmine.llm.tables import documents, fixed_table, id_and_text
-from revmine.llm.text import slices, text_bytes, word_hashes
+from revmine.llm.tables import documents, id_and_text
+from revmine.llm.text import _BASE, mix, slices, text_bytes, word_hashes
 from revmine.session import materialize
 
-STATES = 1_000
-LEAST_PAIRS = 3
+ORDER = 3
 DISCOUNT = 0.75
+STRENGTH = 100.0  # failure arcs weigh as much as this many readings of a state
+CHUNK_BYTES = 8 << 20
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 END = np.uint64(0x5BD1E995A3C59AC3)
 
 
@@ -35,108 +39,140 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
-def _chunk_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each chunk with their training counts (0: only in held-out texts)."""
-    chunk, words, counts = None, [], []
+def ngrams(found: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1 to ``ORDER``, the n-grams' hashes and the tokens at which they end.
+
+    A text starts as if an end had come before it; no n-gram reaches further back.
+    """
+    place = np.arange(len(found))
+    since = place - np.repeat(bounds[:-1], np.diff(bounds))
+    grams, key = [(found, place)], found
+    for size in range(2, ORDER + 1):
+        with np.errstate(over="ignore"):
+            key = mix(np.roll(key, 1) * _BASE + found)
+        at = np.flatnonzero(since >= size - 2)
+        grams.append((key[at], at))
+    return grams
 
-    def flush():
-        if words:
-            word, at = np.unique(np.concatenate(words), return_inverse=True)
-            n = np.bincount(at, weights=np.concatenate(counts)).astype(np.int64)
-            for lo in range(0, len(word), 200_000):
-                part = word[lo:lo + 200_000].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), chunk, np.int32)), pa.array(part), pa.array(n[lo:lo + 200_000])],
-                                                 ["chunk", "word", "n"])
-
-    for batch in slices(batches):
-        ids = batch.column("chunk").to_numpy()
-        for lo, hi in zip(*(lambda cuts: (cuts[:-1], cuts[1:]))([0, *(np.flatnonzero(np.diff(ids)) + 1).tolist(), len(ids)])):
-            if ids[lo] != chunk:
-                yield from flush()
-                chunk, words, counts = int(ids[lo]), [], []
-            part = batch.slice(lo, hi - lo)
-            found, bounds = tokens(part.column("text"))
-            learn = np.repeat(part.column("learn").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(bounds))
-            word, at = np.unique(found, return_inverse=True)
-            words.append(word)
-            counts.append(np.bincount(at, weights=learn, minlength=len(word)))
-    yield from flush()
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compress 64-bit values, byte by byte with the highest bytes together, as small ones differ least there."""
+    raw = values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
-def _state_of(states: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """State that each word leads to: its place among the sorted frequent words, or their number."""
-    if not len(states):
-        return np.zeros(len(found), np.int64)
-    at = np.minimum(np.searchsorted(states, found), len(states) - 1)
-    return np.where(states[at] == found, at, len(states))
 
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    raw = pa.decompress(packed[8:], decompressed_size=8 * size, codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, size).T).view(kind).ravel()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack texts of about ``CHUNK_BYTES`` into one row each, so that no reader splits a chunk."""
+    number, held, size = TaskContext.get().partitionId() << 32, [], 0
+
+    def flush():
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            for part in held:
+                out.write_batch(part)
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["chunk", "data"])
+
+    for part in slices(batches):
+        held.append(part)
+        size += part.nbytes
+        if size >= CHUNK_BYTES:
+            yield flush()
+            number, held, size = number + 1, [], 0
+    if held:
+        yield flush()
 
-def _before(now: np.ndarray, bounds: np.ndarray, end_state: int) -> np.ndarray:
-    """State in which each token is read; a text starts as if an end had come before it."""
-    state = np.concatenate(([end_state], now[:-1])) if len(now) else now
-    state[bounds[:-1]] = end_state
-    return state
 
+def _texts(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all().combine_chunks()
 
-def _count_pairs(states):
+
+def _chunk_ngrams(bits: int):
+    """Each chunk's distinct n-grams with their training counts (0: only in held-out texts)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = states.value
-        width = len(known) + 1
-        end_state = int(_state_of(known, np.array([END]))[0])
-        counts = np.zeros(width * width, dtype=np.int64)
-        for batch in slices(batches):
-            found, bounds = tokens(batch.column("text"))
-            now = _state_of(known, found)
-            counts += np.bincount(_before(now, bounds, end_state) * width + now, minlength=len(counts))
-        slot = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(counts[slot])], ["slot", "n"])
+        for batch in batches:
+            for chunk, data in zip(batch.column("chunk"), batch.column("data")):
+                texts = _texts(data.as_py())
+                found, bounds = tokens(texts.column("text"))
+                learn = np.repeat(texts.column("learn").to_numpy().astype(np.int64), np.diff(bounds))
+                for size, (keys, at) in enumerate(ngrams(found, bounds)):
+                    key, which = np.unique(keys, return_inverse=True)
+                    n = np.bincount(which, weights=learn[at], minlength=len(key)).astype(np.int64)
+                    cuts = np.searchsorted(key >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+                    parts = np.flatnonzero(np.diff(cuts))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(parts), chunk.as_py())), pa.array((parts + (size << bits)).astype(np.int32)),
+                         pa.array([_pack(np.diff(key[cuts[i]:cuts[i + 1]], prepend=np.uint64(0))) for i in parts], pa.binary()),
+                         pa.array([_pack(n[cuts[i]:cuts[i + 1]]) for i in parts], pa.binary())], ["chunk", "part", "keys", "n"])
     return run
 
 
-def build_arcs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Arc probabilities and failure weights from a square table of pair counts.
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by part, the same rows with the counts of all chunks; the first row of a
+    part also has the part's distinct n-grams in training and their sum."""
+    part, held = None, []
+
+    def flush():
+        if held:
+            keys = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for _, k, _ in held]
+            key, which = np.unique(np.concatenate(keys), return_inverse=True)
+            n = np.bincount(which, weights=np.concatenate([_unpack(c, np.int64) for _, _, c in held]), minlength=len(key)).astype(np.int64)
+            ends = np.cumsum([len(k) for k in keys])
+            first = np.arange(len(held)) == 0
+            for i, (chunk, _, _) in enumerate(held):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([chunk]), pa.array([part], pa.int32()), pa.array([_pack(n[which[ends[i] - len(keys[i]):ends[i]]])], pa.binary()),
+                     pa.array([int(np.count_nonzero(n)) * int(first[i])]), pa.array([int(n.sum()) * int(first[i])])],
+                    ["chunk", "part", "n", "distinct", "total"])
+
+    for batch in batches:
+        for row in zip(*(batch.column(c) for c in ("part", "chunk", "keys", "n"))):
+            if row[0].as_py() != part:
+                yield from flush()
+                part, held = row[0].as_py(), []
+            held.append([x.as_py() for x in row[1:]])
+    yield from flush()
+
+
+def chances(counts: list[tuple[np.ndarray, np.ndarray]], total: int, distinct: int) -> np.ndarray:
+    """Probability of every token after the words before it.
 
-    The last row and column stand for all words that are no state.
+    ``counts`` has, for each length, the n-grams' training counts and the tokens at which they end.
     """
-    times = pairs.sum(axis=1, keepdims=True)
-    seen = pairs >= LEAST_PAIRS
-    seen[:, -1] = seen[-1] = False
-    arcs = np.where(seen, (pairs - DISCOUNT) / np.maximum(times, 1), 0.0)
-    return arcs, 1 - arcs.sum(axis=1)
+    n = counts[0][0]
+    chance = np.where(n > 0, n - DISCOUNT, DISCOUNT * distinct) / total if total else np.ones(len(n))
+    for (shorter, ends), (n, at) in zip(counts, counts[1:]):
+        seen = np.zeros(len(chance), np.int64)
+        seen[ends] = shorter
+        chance[at] = (n + STRENGTH * chance[at]) / (np.roll(seen, 1)[at] + STRENGTH)
+    return chance
 
 
-def _score(model):
-    """Score chunks: rows come as a chunk's word counts, then its texts."""
+def _score(total: int, distinct: int, bits: int):
+    """Score chunks: rows come as a chunk's n-gram counts by part, then its texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states, arcs, failure, total, distinct = model.value
-        end_state = int(_state_of(states, np.array([END]))[0])
-        chunk, words, counts, table = None, [], [], None
-        for batch in slices(batches):
-            ids, kinds = batch.column("chunk").to_numpy(), batch.column("is_text").to_numpy(zero_copy_only=False)
-            cuts = [0, *(np.flatnonzero((np.diff(ids) != 0) | (kinds[1:] != kinds[:-1])) + 1).tolist(), len(ids)]
-            for lo, hi in zip(cuts, cuts[1:]):
-                part = batch.slice(lo, hi - lo)
-                if ids[lo] != chunk:
-                    chunk, words, counts, table = ids[lo], [], [], None
-                if not kinds[lo]:
-                    words.append(part.column("word").to_numpy().view(np.uint64))
-                    counts.append(part.column("n").to_numpy())
+        held = [[] for _ in range(ORDER)]
+        for batch in batches:
+            for part, n, data in zip(*(batch.column(c) for c in ("part", "n", "data"))):
+                if not data.is_valid:
+                    held[part.as_py() >> bits].append(_unpack(n.as_py(), np.int64))
                     continue
-                if table is None:
-                    word, n = np.concatenate(words), np.concatenate(counts)
-                    order = np.argsort(word)
-                    table = word[order], n[order]
-                found, bounds = tokens(part.column("text"))
-                c = table[1][np.searchsorted(table[0], found)]
+                texts = _texts(data.as_py())
+                found, bounds = tokens(texts.column("text"))
+                counts = [(np.concatenate(n)[np.unique(keys, return_inverse=True)[1]], at)
+                          for n, (keys, at) in zip(held, ngrams(found, bounds)) if len(at)]
+                held = [[] for _ in range(ORDER)]
+                c = counts[0][0]
                 base = np.log10((c + 1) / (total + distinct + 1))
-                start = np.where(c > 0, c - DISCOUNT, DISCOUNT * distinct) / max(total, 1) if total else np.ones(len(c))
-                now = _state_of(states, found)
-                state = _before(now, bounds, end_state)
-                chance = np.log10(arcs[state, now] + failure[state] * start)
-                sums = [np.add.reduceat(x, bounds[:-1]) for x in (c > 0, base, chance)]
+                sums = [np.add.reduceat(x, bounds[:-1]) for x in ((c > 0).astype(np.int64), base, np.log10(chances(counts, total, distinct)))]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("learn"), pa.array(np.diff(bounds)), pa.array(sums[0].astype(np.int64)),
-                     pa.array(np.full(hi - lo, total)), pa.array(sums[1]), pa.array(sums[2])],
+                    [*(texts.column(x).combine_chunks() for x in ("doc_id", "learn")), pa.array(np.diff(bounds)), pa.array(sums[0]),
+                     pa.array(np.full(len(texts), total)), pa.array(sums[1]), pa.array(sums[2])],
                     ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return run
 
@@ -151,26 +187,26 @@ def score_texts(docs: DataFrame, learn: F.Column) -> DataFrame:
     """
     spark = docs.sparkSession
     flagged = docs.withColumn("learn", F.coalesce(learn, F.lit(False)))
-    texts = materialize(id_and_text(flagged, "learn").withColumn("chunk", F.spark_partition_id()), "chunks")
-    everywhere = Window.partitionBy("word")
-    counted = materialize(
-        texts.mapInArrow(_chunk_words, "chunk int, word long, n long")
-        .select("chunk", "word", F.sum("n").over(everywhere).alias("n"), (F.min("chunk").over(everywhere) == F.col("chunk")).alias("once")), "counts")
-    vocabulary = counted.where("once and n > 0")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(STATES).select("word").toPandas()["word"].to_numpy(dtype=np.int64)
-    states = np.sort(top.view(np.uint64))
-    width = len(states) + 1
-    pairs = fixed_table(texts.where("learn").mapInArrow(_count_pairs(spark.sparkContext.broadcast(states)), "slot int, n long")
-                        .groupBy("slot").agg(F.sum("n").alias("n")), width * width).reshape(width, width)
-    model = spark.sparkContext.broadcast((states, *build_arcs(pairs), total, distinct))
-
-    no_text = [F.lit(None).cast(t).alias(c) for c, t in (("doc_id", "long"), ("text", "string"), ("learn", "boolean"))]
-    rows = counted.select("chunk", F.lit(False).alias("is_text"), "word", "n", *no_text).union(
-        texts.select("chunk", F.lit(True), F.lit(0).cast("long"), F.lit(0).cast("long"), "doc_id", "text", "learn"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (rows.repartitionById(parts, F.col("chunk") % parts).sortWithinPartitions("chunk", "is_text").mapInArrow(
-        _score(model), "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+    chunks = materialize(id_and_text(flagged, "learn").mapInArrow(_chunks, "chunk long, data binary"), "chunks")
+    number, tasks = chunks.agg(F.count("*"), F.max(F.shiftright("chunk", 32)) + 1).first()
+    bits = max(4, number.bit_length())
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), number)
+    freed = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")  # the n-grams' hashes are larger than the texts that are moved next
+    try:
+        counted = materialize(
+            chunks.mapInArrow(_chunk_ngrams(bits), "chunk long, part int, keys binary, n binary")
+            .repartitionById(parts, F.col("part") % parts).sortWithinPartitions("part")
+            .mapInArrow(_add_up, "chunk long, part int, n binary, distinct long, total long"), "counts")
+    finally:
+        spark.conf.set(FREE_SHUFFLES, freed)
+    total, distinct = counted.where(F.col("part") < 1 << bits).agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct"))).first()
+
+    rows = counted.select("chunk", "part", "n", F.lit(None).cast("binary").alias("data")).union(
+        chunks.select("chunk", F.lit(ORDER << bits), F.lit(None).cast("binary"), "data"))
+    place = F.shiftright("chunk", 32) + F.col("chunk").bitwiseAND(0xFFFFFFFF) * F.lit(tasks or 1)
+    return (rows.repartitionById(parts, (place % parts).cast("int")).sortWithinPartitions("chunk", "part").mapInArrow(
+        _score(total, distinct, bits), "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,9 +103,28 @@ def test_scores_add_up_and_base_is_exact(spark, docs, empty):
     assert scoring.score_texts(empty, F.lit(True)).count() == 0
 
 
-def test_arc_probabilities_sum_to_one():
-    arcs, failure = scoring.build_arcs(np.array([[5, 0, 2], [4, 9, 1], [3, 3, 3]]))
-    assert np.allclose(arcs.sum(axis=1) + failure, 1) and (arcs[:, -1] == 0).all()
+def test_scores_use_every_ngram_and_probabilities_sum_to_one(spark, docs):
+    from pyspark.sql import functions as F
+    split = {i: [None, *t.encode().lower().split(), None] for i, t in texts_of(docs).items()}
+    seen = Counter(tuple(words[max(0, at - size + 1):at + 1]) for i, words in split.items() if i % 3
+                   for at in range(1, len(words)) for size in range(1, min(scoring.ORDER, at + 1) + 1))
+    single = {g[0]: n for g, n in seen.items() if len(g) == 1}
+    total = sum(single.values())
+
+    def chance(before, word):
+        n = single.get(word, 0)
+        p = (n - scoring.DISCOUNT if n else scoring.DISCOUNT * len(single)) / total
+        for size in range(1, len(before) + 1):
+            state = tuple(before[-size:])
+            p = (seen[(*state, word)] + scoring.STRENGTH * p) / (seen[state] + scoring.STRENGTH)
+        return p
+
+    reach = scoring.ORDER - 1
+    got = {r.doc_id: r.score for r in scoring.score_texts(docs, F.expr("doc_id % 3 <> 0")).collect()}
+    for i, words in split.items():
+        assert math.isclose(got[i], sum(math.log10(chance(words[max(0, at - reach):at], words[at])) for at in range(1, len(words))), rel_tol=1e-9)
+    for state in ([None], [None, b"one"], [b"the", b"river"], [b"unseen"]):
+        assert math.isclose(sum(chance(state, w) for w in [*single, "unknown"]), 1)
 
 
 def test_fingerprints_follow_the_edit(docs, empty):
