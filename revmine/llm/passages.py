@@ -1,7 +1,8 @@
 """Remove passages that other documents already hold.
 
-A sentence ends with punctuation or a line break, and so does a part of a sentence. From every
-sentence on, the shortest run of whole sentences with at least ``WORDS`` words is hashed. Runs
+A sentence ends with punctuation or a line break, and so does a part of a sentence. The shortest
+runs of whole sentences with at least ``WORDS`` words are hashed, one from every sentence on and
+one up to every sentence's end, so that they cover a repeated passage to both its ends. Runs
 are joined globally by hash; of equal runs the first stays, by doc_id and position, and the
 sentences that any other one covers go. Case A-Z and white space don't matter.
 
@@ -35,11 +36,14 @@ def runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     closes = np.diff(ends[np.concatenate((places, [len(data)]))]) > 0
     closes[bounds[1:][np.diff(bounds) > 0] - 1] = True
     cuts = np.concatenate(([0], np.flatnonzero(closes) + 1))
-    first = cuts[:-1]
-    at = np.searchsorted(cuts, first + WORDS)
+    after = np.searchsorted(cuts, cuts + WORDS)
+    before = np.searchsorted(cuts, cuts - WORDS, side="right") - 1
+    place = np.arange(len(cuts))
+    fits, reaches = after < len(cuts), before >= 0
+    reaches[reaches] = after[before[reaches]] != place[reaches]
+    first = np.concatenate((cuts[fits], cuts[before[reaches]]))
+    end = np.concatenate((cuts[after[fits]], cuts[reaches]))
     owner = np.searchsorted(bounds, first, side="right") - 1
-    fits = at < len(cuts)
-    first, owner, end = first[fits], owner[fits], cuts[at[fits]]
     whole = end <= bounds[owner + 1]
     first, owner, end = first[whole], owner[whole], end[whole]
     with np.errstate(over="ignore"):

@@ -165,6 +165,14 @@ def test_repeated_passage_stays_once(spark, empty):
     assert passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passage_goes_to_its_last_word(spark):
+    clauses = [" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 21), ("b", 15), ("c", 6), ("d", 5))]
+    passage = ", ".join(clauses) + "."
+    table = spark.createDataFrame([(1, f"Mine. {passage} One end."), (2, f"Yours. {passage} Other end.")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in passages.remove_repeated_passages(table).collect()}
+    assert got == {1: f"Mine. {passage} One end.", 2: "Yours. Other end."}
+
+
 def test_quality_votes_separate_tables_from_prose(spark, empty):
     rows = [(i, prose(i, 40) if i % 2 else " | ".join(prose(i, 40).split()), i % 2) for i in range(80)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
