@@ -3,9 +3,11 @@
 A sentence ends with punctuation or a line break, and so does a part of a sentence. The shortest
 runs of whole sentences with at least ``WORDS`` words are hashed, one from every sentence on and
 one up to every sentence's end, so that they cover a repeated passage to both its ends. Runs
-are joined globally by hash; of equal runs the first stays, by doc_id and position, and the
+are joined globally by hash; of equal runs the first stays, by doc_id, row and position, and the
 sentences that any other one covers go. Case A-Z and white space don't matter.
 
+Every row has a key of its own, so rows that share a doc_id count as different documents.
+
 Equal runs inside one task are settled there, so a passage in a third of all documents sends
 one row per task.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revmine.llm.tables import documents, id_and_text
 from revmine.llm.text import _BASE, _BASE_INVERSE, mix, powers, slices, text_bytes, word_hashes
+from revmine.session import materialize
 
 WORDS = 20
 _ENDS = np.zeros(256, dtype=np.int64)
@@ -57,37 +60,40 @@ def _local_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts: list[tuple] = []
     for batch in slices(batches):
         key, owner, first, end = runs(batch.column("text"))
-        parts.append((key.view(np.int64), batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[owner],
+        parts.append((key.view(np.int64), *(batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64)[owner] for c in ("doc_id", "row")),
                       first.astype(np.int32), end.astype(np.int32)))
     if not parts:
         return
-    key, doc, first, end = map(np.concatenate, zip(*parts))
-    order = np.lexsort((first, doc, key))
-    key, doc, first, end = key[order], doc[order], first[order], end[order]
+    key, doc, row, first, end = map(np.concatenate, zip(*parts))
+    order = np.lexsort((first, row, doc, key))
+    key, doc, row, first, end = key[order], doc[order], row[order], first[order], end[order]
     later = np.concatenate(([False], key[1:] == key[:-1])) if len(key) else np.zeros(0, bool)
-    key = np.where(later, mix((doc * 1_000_003 + first).view(np.uint64)).view(np.int64), key)
+    key = np.where(later, mix((row * 1_000_003 + first).view(np.uint64)).view(np.int64), key)
     for lo in range(0, len(key), 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(x[lo:lo + 100_000]) for x in (key, doc, first, end, later)],
-                                         ["key", "doc_id", "first", "end", "later"])
+        yield pa.RecordBatch.from_arrays([pa.array(x[lo:lo + 100_000]) for x in (key, doc, row, first, end, later)],
+                                         ["key", "doc_id", "row", "first", "end", "later"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by (later, key, doc_id, first), all but the first of each key."""
+    """From rows sorted by (later, key, doc_id, row, first), all but the first of each key."""
     last = None
     for batch in batches:
         if batch.num_rows:
             key, later = batch.column("key").to_numpy(), batch.column("later").to_numpy(zero_copy_only=False)
             same = np.concatenate(([last == key[0]], key[1:] == key[:-1]))
             last = None if later[-1] else key[-1]
-            yield batch.filter(pa.array(later | same)).select(["doc_id", "first", "end"])
+            yield batch.filter(pa.array(later | same)).select(["row", "first", "end"])
+
 
+def repeated_runs(texts: DataFrame) -> DataFrame:
+    """``row``, ``first`` and ``end`` word of every run that an earlier one equals.
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``first`` and ``end`` word of every run that an earlier one equals."""
-    rows = id_and_text(docs.where("doc_id is not null")).mapInArrow(
-        _local_runs, "key long, doc_id long, first int, end int, later boolean")
-    return (rows.repartition("key").sortWithinPartitions("later", "key", "doc_id", "first")
-            .mapInArrow(_repeats, "doc_id long, first int, end int"))
+    ``texts`` has ``doc_id``, ``text`` and ``row``, a number that no other row has.
+    """
+    rows = texts.where("doc_id is not null").mapInArrow(
+        _local_runs, "key long, doc_id long, row long, first int, end int, later boolean")
+    return (rows.repartition("key").sortWithinPartitions("later", "key", "doc_id", "row", "first")
+            .mapInArrow(_repeats, "row long, first int, end int"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +127,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, the remaining ``text``, ``removed`` (the passages taken out, in order) and
     ``n_words`` left. Null texts count as empty; rows without doc_id stay as they are.
     """
-    cuts = repeated_runs(docs).groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_list(F.struct("first", "end")).alias("cuts"))
-    texts = id_and_text(docs)
-    return (texts.join(cuts, texts["doc_id"] == cuts["cut_id"], "left").select("doc_id", "text", "cuts")
+    texts = materialize(id_and_text(docs).withColumn("row", F.monotonically_increasing_id()), "texts")
+    cuts = repeated_runs(texts).groupBy(F.col("row").alias("cut_row")).agg(F.collect_list(F.struct("first", "end")).alias("cuts"))
+    return (texts.join(cuts, texts["row"] == cuts["cut_row"], "left").select("doc_id", "text", "cuts")
             .mapInArrow(_cut, "doc_id long, text string, removed array<string>, n_words long"))
 
 

@@ -173,6 +173,13 @@ def test_repeated_passage_goes_to_its_last_word(spark):
     assert got == {1: f"Mine. {passage} One end.", 2: "Yours. Other end."}
 
 
+def test_rows_with_one_doc_id_keep_a_passage_once(spark):
+    passage = " ".join(f"word{i}" for i in range(30)) + "."
+    table = spark.createDataFrame([(1, passage), (1, passage), (1, f"Own start. {passage}")], "doc_id long, text string")
+    got = sorted(r.text for r in passages.remove_repeated_passages(table).collect())
+    assert sum(passage in text for text in got) == 1 and len(got) == 3
+
+
 def test_quality_votes_separate_tables_from_prose(spark, empty):
     rows = [(i, prose(i, 40) if i % 2 else " | ".join(prose(i, 40).split()), i % 2) for i in range(80)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
