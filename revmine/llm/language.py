@@ -2,7 +2,8 @@
 
 Every language has a Bloom filter of its usual n-grams. The filters are stored bit-sliced:
 one table row holds the same bit of all filters, so that combining an n-gram's few rows by
-AND gives the mask of all languages that contain it. A text's counts per language, corrected
+AND gives the mask of all languages that contain it. Masks have as many 64-bit words as the
+languages need. A text's counts per language, corrected
 for each filter's false positives, decide.
 
 N-grams are four bytes of the lower-cased text (A-Z), with everything but letters as one space.
@@ -35,7 +36,7 @@ _LETTERS[128:] = np.arange(128, 256)
 
 @dataclass
 class LanguageFilters:
-    """Languages by bit, their filters' table and each filter's false-positive rate."""
+    """Languages by bit, their filters' table (by mask word, then row) and each filter's false-positive rate."""
 
     languages: list[str]
     table: np.ndarray
@@ -84,12 +85,12 @@ def train_filters(labelled: DataFrame, training_documents: int = TRAINING_DOCUME
     """Learn the filters from ``text`` and non-null ``lang``.
 
     About ``training_documents`` texts per language are read, chosen by a hash of the text. Each
-    language keeps its ``grams_per_language`` most frequent n-grams, up to 64 languages.
+    language keeps its ``grams_per_language`` most frequent n-grams.
     """
     known = labelled.select("text", "lang").where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(64)}
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageFilters([], np.zeros(1 << TABLE_BITS, np.uint64), np.zeros(0))
+        return LanguageFilters([], np.zeros((0, 1 << TABLE_BITS), np.uint64), np.zeros(0))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, training_documents / n))])
     chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     counts = chosen.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -99,11 +100,11 @@ def train_filters(labelled: DataFrame, training_documents: int = TRAINING_DOCUME
              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
              .where(F.col("place") <= grams_per_language).select("lang", "gram").toPandas())
     languages = sorted(sizes)
-    table = np.zeros(1 << TABLE_BITS, dtype=np.uint64)
+    table = np.zeros((-(-len(languages) // 64), 1 << TABLE_BITS), dtype=np.uint64)
     for bit, name in enumerate(languages):
         for rows in _rows(usual.loc[usual["lang"] == name, "gram"].to_numpy(dtype=np.uint32)):
-            table[rows] |= np.uint64(1 << bit)
-    filled = np.array([np.count_nonzero(table >> np.uint64(b) & np.uint64(1)) for b in range(len(languages))]) / len(table)
+            table[bit // 64, rows] |= np.uint64(1 << bit % 64)
+    filled = np.array([np.count_nonzero(table[b // 64] >> np.uint64(b % 64) & np.uint64(1)) for b in range(len(languages))]) / table.shape[1]
     return LanguageFilters(languages, table, filled ** HASHES)
 
 
@@ -111,13 +112,13 @@ def predict(filters: LanguageFilters, column: pa.Array) -> tuple[np.ndarray, np.
     """Language, score and fit of each text of a string column."""
     names = np.array([*(filters.languages or ["und"]), "und"], dtype=object)
     grams, bounds = _grams(column)
-    masks = np.full(len(grams), np.uint64(2**64 - 1))
-    for rows in _rows(grams):
-        masks &= filters.table[rows]
+    places = _rows(grams)
     size = np.diff(bounds)
     hits = np.zeros((len(size), max(len(filters.languages), 1)))
     for bit, wrong in enumerate(filters.false_rate):
-        found = np.concatenate(([0], np.cumsum((masks >> np.uint64(bit)) & np.uint64(1), dtype=np.int64)))
+        if bit % 64 == 0:
+            masks = np.bitwise_and.reduce([filters.table[bit // 64][rows] for rows in places])
+        found = np.concatenate(([0], np.cumsum((masks >> np.uint64(bit % 64)) & np.uint64(1), dtype=np.int64)))
         hits[:, bit] = np.maximum((np.diff(found[bounds]) - wrong * size) / (1 - wrong), 0)
     best, top, total = hits.argmax(axis=1), hits.max(axis=1), hits.sum(axis=1)
     letters = np.array([any(map(str.isalpha, t)) if t else False for t in column.to_pylist()], dtype=bool)

@@ -89,6 +89,16 @@ def test_languages_are_told_apart(spark, docs, empty):
     assert language.identify(empty, language.train_filters(empty)).count() == 0
 
 
+def test_more_than_64_languages_are_told_apart(spark):
+    rng = random.Random(5)
+    words = {f"l{i:02}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(20)] for i in range(70)}
+    train = spark.createDataFrame([(" ".join(w), name) for name, w in words.items()], "text string, lang string")
+    asked = spark.createDataFrame([(i, " ".join(w[::-1])) for i, w in enumerate(words.values())], "doc_id long, text string")
+    filters = language.train_filters(train)
+    assert [r.lang_pred for r in language.identify(asked, filters).orderBy("doc_id").collect()] == list(words)
+    assert language.keep_identified(asked, filters).count() == 70
+
+
 def test_scores_add_up_and_base_is_exact(spark, docs, empty):
     learn = "doc_id % 3 <> 0"
     from pyspark.sql import functions as F
