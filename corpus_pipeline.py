@@ -7,7 +7,9 @@ reads what its predecessor wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from revmine.llm import bpe, exact, jaccard, language, mixing
 from revmine.llm.tables import documents
@@ -19,15 +21,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return language.keep_identified(docs, language.train_filters(docs))
 
 
+def _keep_one_row(docs: DataFrame, classes: Callable[[DataFrame], DataFrame], best: Column) -> DataFrame:
+    """Of each class of texts keep the ``best`` row.
+
+    Rows are told apart by a number of their own, as a doc_id may be null or occur more than once.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = classes(numbered.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    members = materialize(found.join(numbered.select(F.col("_row").alias("row"), "doc_id"), "row"), "members")
+    chosen = members.groupBy("class").agg(best.alias("best")).select("best.row")
+    others = members.join(chosen, "row", "left_anti").select(F.col("row").alias("_row"))
+    return numbered.join(others, "_row", "left_anti").select(docs.columns)
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the largest doc_id."""
-    return docs.join(exact.exact_groups(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _keep_one_row(docs, lambda rows: exact.exact_groups(rows).select("doc_id", F.col("text_sha256").alias("class")),
+                         F.max(F.struct("doc_id", "row")))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents linked by similar wording, keep the one with the smallest doc_id."""
-    others = jaccard.similar_texts(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return _keep_one_row(docs, lambda rows: jaccard.similar_texts(rows).select("doc_id", F.col("component_id").alias("class")),
+                         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

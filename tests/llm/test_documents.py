@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from revmine.llm import bpe, exact, fingerprints, jaccard, language, mixing, passages, private, quality, scoring
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string, n int"
@@ -71,6 +72,19 @@ def test_exact_groups_also_when_keys_collide(docs, empty, key_bits):
     assert exact.exact_groups(empty).count() == 0
 
 
+def test_copies_are_dropped_by_row(spark):
+    base = prose(8, 100)
+    rows = [(1, "Twice"), (1, "twice"), (None, "No id"), (None, "No id"), (5, "Alone"), (5, "Copied"), (6, "Copied"),
+            (7, base), (8, base + " more"), (8, "Other text")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.keep_one_copy(spark, table, "")
+    key = lambda r: (r[0] or 0, r[1].lower())
+    expected = sorted([(1, "twice"), (None, "no id"), (5, "alone"), (6, "copied"), (7, base.lower()), (8, base.lower() + " more"), (8, "other text")], key=key)
+    assert sorted(((r.doc_id, r.text.lower()) for r in once.collect()), key=key) == expected
+    left = corpus_pipeline.keep_one_near_copy(spark, once, "").collect()
+    assert sorted(((r.doc_id, r.text.lower()) for r in left), key=key) == [x for x in expected if x != (8, base.lower() + " more")]
+
+
 def test_directory_splits_full_buckets():
     buckets = exact.directory(np.array([9, 1, 1, 1, 0, 0, 1, 1]), 4)
     assert len(buckets) == 8 and len(set(buckets[:4])) == 3 and len(set(buckets[4:])) == 1
