@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from revmine.llm.tables import documents
-from revmine.llm.text import mix, slices, text_bytes
+from revmine.llm.text import BLOCK_BYTES, mix, slices, text_bytes
 
 GRAM = 4
 TRAINING_DOCUMENTS = 20_000
@@ -136,7 +136,7 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=BLOCK_BYTES):
             names, score, fit = predict(model.value, batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(score), pa.array(fit)],
                                              ["doc_id", "lang_pred", "score", "fit"])
@@ -154,7 +154,7 @@ def keep_identified(docs: DataFrame, filters: LanguageFilters, least_fit: float
     model = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=BLOCK_BYTES):
             names, _, fit = predict(model.value, batch.column("text"))
             known = fit >= least_fit if model.value.languages else True
             yield batch.filter(pa.array((names != "und") & known))
