@@ -78,6 +78,9 @@ class Aligner:
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in x]) for x in (self.a_bytes, self.b_bytes))
+        # how an id is shown: of A within and at the end of its group, then the same of B
+        self.shown = [f"{i}{mark}" for ids, marks in ((self.a_bytes, ",|"), (self.b_bytes, ",;")) for mark in marks for i in range(len(ids))]
+        self.shown_sizes = np.array(list(map(len, self.shown)))
         self.forget()
 
     def forget(self) -> None:
@@ -99,16 +102,22 @@ class Aligner:
             return self._align(units[:half]) + self._align(units[half:])
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         unit_ends = np.cumsum([len(u.encode()) for u in units])
-        group_ends, link_ends = np.intersect1d(a_ends, b_ends), np.union1d(a_ends, b_ends)
+        ended = np.zeros(len(raw) + 1, dtype=np.int8)
+        ended[a_ends] = 1
+        ended[b_ends] += 2
+        link_ends, group_ends = np.flatnonzero(ended), np.flatnonzero(ended == 3)
         pairs = a[np.searchsorted(a_ends, link_ends)] << 32 | b[np.searchsorted(b_ends, link_ends)]
-        a_names, b_names = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        a_cuts, b_cuts = ([0, *np.searchsorted(ends, group_ends, side="right").tolist()] for ends in (a_ends, b_ends))
-        shown = [",".join(a_names[i:j]) + "|" + ",".join(b_names[k:m])
-                 for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
+        # A tokens of a group come before its B tokens, and those before the next group's
+        shown = np.zeros(len(a) + len(b), dtype=np.int64)
+        a_last, b_last = (np.searchsorted(ends, group_ends) for ends in (a_ends, b_ends))
+        a_group, b_group = (np.searchsorted(group_ends, ends) for ends in (a_ends, b_ends))
+        shown[np.arange(len(a)) + np.concatenate(([0], b_last + 1))[a_group]] = a + len(self.a_bytes) * (ended[a_ends] == 3)
+        shown[np.arange(len(b)) + (a_last + 1)[b_group]] = 2 * len(self.a_bytes) + b + len(self.b_bytes) * (ended[b_ends] == 3)
+        line = "".join(map(self.shown.__getitem__, shown.tolist()))
         up_to = [np.concatenate(([0], np.searchsorted(ends, unit_ends, side="right"))) for ends in (a_ends, b_ends, group_ends, link_ends)]
+        cuts = np.concatenate(([0], np.cumsum(self.shown_sizes[shown])))[up_to[0] + up_to[1]].tolist()
         numbers = np.stack([*(np.diff(x) for x in up_to[:3]), np.ones(len(units), np.int64)], axis=1)
-        last = up_to[2].tolist()
-        return [([";".join(shown[i:j]) for i, j in zip(last, last[1:])], numbers, pairs, np.diff(up_to[3]))]
+        return [([line[i:j - 1] for i, j in zip(cuts, cuts[1:])], numbers, pairs, np.diff(up_to[3]))]
 
     def learn(self, units: Iterable[str]) -> None:
         new = [u for u in units if u not in self.units]
