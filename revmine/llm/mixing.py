@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revmine.llm.tables import documents
+from revmine.session import materialize
 
 SOFTENING = 0.5
 
@@ -59,22 +60,24 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     """``docs`` with each row repeated by its source's rate, in random order.
 
     All columns stay; ``copy`` numbers a document's repeats from 1 (a column of that name is
-    replaced). Rows with equal doc_id draw equal counts. An empty table gives an empty result.
+    replaced). Rows with equal doc_id draw equal counts; each row without one draws for itself, by its
+    place in the table. An empty table gives an empty result.
     """
     plain = docs.drop("copy")
-    rates = source_rates(docs, weights, rows, softening).mapInPandas(
+    rates = materialize(source_rates(docs, weights, rows, softening).mapInPandas(
         _steps, "mix_source string, rate double, steps array<double>").select(
-        F.col("mix_source").alias("__source"), F.col("steps").alias("__steps"))
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53)))
+        F.col("mix_source").alias("__source"), F.col("steps").alias("__steps")), "rates")  # its size decides how it is joined
+    place = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "__place"), 11) / F.lit(float(1 << 53)))
     repeats = F.size(F.filter("__steps", lambda step: step <= F.col("__draw")))
-    copies = (plain.withColumn("__draw", draw)
-              .join(F.broadcast(rates), plain["source"].eqNullSafe(F.col("__source")))
+    copies = (plain.withColumn("__place", place).withColumn("__draw", draw)
+              .join(rates, plain["source"].eqNullSafe(F.col("__source")))
               .withColumn("__repeats", repeats).where("__repeats > 0")
               .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__repeats"))))
-              .select(*plain.columns, "copy"))
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
+              .select(*plain.columns, "copy", "__place"))
+    order = F.xxhash64(F.lit(seed + 1), "doc_id", "__place", "copy")
     return (copies.withColumn("__order", order).repartition("__order")
-            .sortWithinPartitions("__order").drop("__order"))
+            .sortWithinPartitions("__order").drop("__order", "__place"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
