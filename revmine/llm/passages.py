@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from revmine.llm.tables import documents, id_and_text
+from revmine.llm.tables import documents, freed_after, id_and_text
 from revmine.llm.text import _BASE, _BASE_INVERSE, mix, powers, slices, text_bytes, word_hashes
 from revmine.session import materialize
 
@@ -88,9 +88,11 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_runs(texts: DataFrame) -> DataFrame:
     """``row``, ``first`` and ``end`` word of every run that an earlier one equals.
 
-    ``texts`` has ``doc_id``, ``text`` and ``row``, a number that no other row has.
+    ``texts`` has ``doc_id``, ``text`` and ``row``, a number that no other row has. Rows without a doc_id
+    come after all others.
     """
-    rows = texts.where("doc_id is not null").mapInArrow(
+    last = F.lit((1 << 63) - 1)
+    rows = texts.withColumn("doc_id", F.coalesce("doc_id", last)).mapInArrow(
         _local_runs, "key long, doc_id long, row long, first int, end int, later boolean")
     return (rows.repartition("key").sortWithinPartitions("later", "key", "doc_id", "row", "first")
             .mapInArrow(_repeats, "row long, first int, end int"))
@@ -125,10 +127,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Every document without the sentences that an earlier document, or an earlier part, holds.
 
     Returns ``doc_id``, the remaining ``text``, ``removed`` (the passages taken out, in order) and
-    ``n_words`` left. Null texts count as empty; rows without doc_id stay as they are.
+    ``n_words`` left. Null texts count as empty.
     """
     texts = materialize(id_and_text(docs).withColumn("row", F.monotonically_increasing_id()), "texts")
-    cuts = repeated_runs(texts).groupBy(F.col("row").alias("cut_row")).agg(F.collect_list(F.struct("first", "end")).alias("cuts"))
+    with freed_after(texts.sparkSession):  # runs take more room than the texts, which are moved next
+        repeats = materialize(repeated_runs(texts), "repeats")
+    cuts = repeats.groupBy(F.col("row").alias("cut_row")).agg(F.collect_list(F.struct("first", "end")).alias("cuts"))
     return (texts.join(cuts, texts["row"] == cuts["cut_row"], "left").select("doc_id", "text", "cuts")
             .mapInArrow(_cut, "doc_id long, text string, removed array<string>, n_words long"))
 

@@ -204,6 +204,13 @@ def test_rows_with_one_doc_id_keep_a_passage_once(spark):
     assert sum(passage in text for text in got) == 1 and len(got) == 3
 
 
+def test_rows_without_doc_id_lose_repeats_too(spark):
+    passage = " ".join(f"word{i}" for i in range(30)) + "."
+    table = spark.createDataFrame([(None, passage), (None, passage), (7, f"Own start. {passage}")], "doc_id long, text string")
+    got = [(r.doc_id, passage in r.text) for r in passages.remove_repeated_passages(table).collect()]
+    assert sorted(got, key=str) == [(7, True), (None, False), (None, False)]
+
+
 def test_quality_votes_separate_tables_from_prose(spark, empty):
     rows = [(i, prose(i, 40) if i % 2 else " | ".join(prose(i, 40).split()), i % 2) for i in range(80)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
@@ -224,6 +231,14 @@ def test_mixing_follows_weights_and_repeats_itself(spark, docs, empty):
     assert mixing.mix_sources(docs).columns == [*docs.columns, "copy"] and mixing.mix_sources(empty).count() == 0
 
 
+def test_rows_without_doc_id_are_drawn_one_by_one(spark):
+    table = spark.range(2000).selectExpr("cast(null as long) as doc_id", "'same' as text", "if(id < 1000, 'a', 'b') as source")
+    mixed = mixing.mix_sources(table)
+    times = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert all(850 < n < 1150 for n in times.values())
+    assert mixed.rdd.glom().map(len).filter(lambda n: n > 0).count() > 1 or mixed.rdd.getNumPartitions() == 1
+
+
 def test_private_patterns_and_other_spellings(spark, empty):
     # Numbers and addresses made up for the test.
     text = "mail a.b@mail.example.com or 10.0.0.255, card 4111 1111 1111 1111, phone +1 (017) 555-7713."
