@@ -27,7 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from revmine.llm.tables import components, documents, fixed_table, id_and_text, key_filter, may_hold
+from revmine.llm.tables import components, documents, fixed_table, freed_after, id_and_text, key_filter, may_hold
 from revmine.llm.text import mix, run_hashes, slices, text_bytes, word_hashes
 from revmine.session import materialize
 
@@ -165,7 +165,8 @@ def _narrow(pairs: DataFrame, texts: DataFrame, profiles: DataFrame, whole: bool
     wanted = texts.sparkSession.sparkContext.broadcast(key_filter(first, "doc_id"))
     sets = materialize(texts.mapInArrow(_wanted_sets(wanted, whole), "key long, n int, body binary"), "sets")
     one, other = (sets.select(F.col("key").alias(c), F.col("n").alias(f"n_{c}"), F.col("body").alias(f"body_{c}")) for c in "ab")
-    return materialize(pairs.join(one, "a").join(other, "b").mapInArrow(_similar(whole), "a long, b long"), "pairs")
+    with freed_after(texts.sparkSession):
+        return materialize(pairs.join(one, "a").join(other, "b").mapInArrow(_similar(whole), "a long, b long"), "pairs")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -193,7 +194,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     profiles = materialize(texts.mapInArrow(_profiles, "doc_id long, n long, key long"), "profiles")
     rows = (texts.mapInArrow(_prefixes(frequency), "key long, n int, place int, shingle long")
             .repartition("shingle").sortWithinPartitions("shingle", "n", "key"))
-    shared = materialize(rows.mapInArrow(_shared, rows.schema), "shared")
+    with freed_after(spark):
+        shared = materialize(rows.mapInArrow(_shared, rows.schema), "shared")
 
     size_class = F.floor(F.log("n") / F.log(F.lit(4 / 3)))
     ranked = shared.withColumn("class", size_class)
