@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from revmine.llm import bpe, exact, jaccard, language, mixing
-from revmine.llm.tables import documents
+from revmine.llm.tables import documents, freed_after
 from revmine.session import materialize
 
 
@@ -28,7 +28,8 @@ def _keep_one_row(docs: DataFrame, classes: Callable[[DataFrame], DataFrame], be
     """
     numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     found = classes(numbered.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
-    members = materialize(found.join(numbered.select(F.col("_row").alias("row"), "doc_id"), "row"), "members")
+    with freed_after(docs.sparkSession):
+        members = materialize(found.join(numbered.select(F.col("_row").alias("row"), "doc_id"), "row"), "members")
     chosen = members.groupBy("class").agg(best.alias("best")).select("best.row")
     others = members.join(chosen, "row", "left_anti").select(F.col("row").alias("_row"))
     return numbered.join(others, "_row", "left_anti").select(docs.columns)
