@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revmine.session import scratch_path
 from revmine.sources.readers import read_named
+from revmine.streaming import bouts
 from revmine.streaming import reviews as stream
 
 
@@ -43,6 +44,13 @@ def daily_business_reviews_stream(spark: SparkSession, data_dir: str) -> DataFra
     return stream.read_daily_business_reviews(spark, out)
 
 
+def review_bouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's bouts of reviews: runs without a gap of seven days."""
+    out, ckpt = scratch_path(spark, "bouts-stream"), scratch_path(spark, "bouts-stream-ckpt")
+    _run_to_end(bouts.start_review_bouts(stream.review_stream(spark, _reviews(data_dir)), out, ckpt, available_now=True))
+    return bouts.read_review_bouts(spark, out)
+
+
 # --- reference SQL over the same tables (DuckDB dialect) ----------------------
 
 REVIEW_PROFILE_STREAM_SQL = """
@@ -62,3 +70,9 @@ SELECT business_id, CAST(date AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_
        avg(stars) AS avg_stars
 FROM reviews WHERE business_id IS NOT NULL AND date IS NOT NULL
 GROUP BY business_id, day"""
+
+REVIEW_BOUTS_STREAM_SQL = """
+WITH r AS (SELECT DISTINCT user_id, review_id, date FROM reviews WHERE date IS NOT NULL AND user_id IS NOT NULL),
+s AS (SELECT *, coalesce(date - lag(date) OVER w >= INTERVAL 168 HOURS, true) AS starts FROM r WINDOW w AS (PARTITION BY user_id ORDER BY date)),
+b AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY user_id ORDER BY date, starts DESC ROWS UNBOUNDED PRECEDING) AS bout FROM s)
+SELECT user_id, min(date) AS first_date, max(date) AS last_date, count(DISTINCT review_id) AS n_reviews FROM b GROUP BY user_id, bout"""
