@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revmine.session import scratch_path
 from revmine.sources.readers import read_named
-from revmine.streaming import bouts
+from revmine.streaming import bouts, members, versions
 from revmine.streaming import reviews as stream
 
 
@@ -17,9 +17,13 @@ def _run_to_end(query) -> None:
         raise query.exception()
 
 
+def _files(data_dir: str, table: str) -> str:
+    """A table as a glob, which a stream reads whether it is one file or a folder of parts."""
+    return f"{data_dir.rstrip('/')}/{{{table}}}.parquet"
+
+
 def _reviews(data_dir: str) -> str:
-    """The review table as a glob, which a stream reads whether it is one file or a folder of parts."""
-    return f"{data_dir.rstrip('/')}/{{reviews}}.parquet"
+    return _files(data_dir, "reviews")
 
 
 def review_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +55,21 @@ def review_bouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return bouts.read_review_bouts(spark, out)
 
 
+def review_versions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each review with the time from and to which it was in force."""
+    out, ckpt = scratch_path(spark, "versions-stream"), scratch_path(spark, "versions-stream-ckpt")
+    _run_to_end(versions.start_review_versions(stream.review_stream(spark, _reviews(data_dir)), out, ckpt, available_now=True))
+    return versions.read_review_versions(spark, out)
+
+
+def new_member_reviews_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members who posted a review within 30 days of joining."""
+    out, ckpt = scratch_path(spark, "new-members-stream"), scratch_path(spark, "new-members-stream-ckpt")
+    joined = members.member_stream(spark, _files(data_dir, "users"))
+    _run_to_end(members.start_new_member_reviews(joined, stream.review_stream(spark, _reviews(data_dir)), out, ckpt, available_now=True))
+    return members.read_new_member_reviews(spark, out)
+
+
 # --- reference SQL over the same tables (DuckDB dialect) ----------------------
 
 REVIEW_PROFILE_STREAM_SQL = """
@@ -76,3 +95,15 @@ WITH r AS (SELECT DISTINCT user_id, review_id, date FROM reviews WHERE date IS N
 s AS (SELECT *, coalesce(date - lag(date) OVER w >= INTERVAL 168 HOURS, true) AS starts FROM r WINDOW w AS (PARTITION BY user_id ORDER BY date)),
 b AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY user_id ORDER BY date, starts DESC ROWS UNBOUNDED PRECEDING) AS bout FROM s)
 SELECT user_id, min(date) AS first_date, max(date) AS last_date, count(DISTINCT review_id) AS n_reviews FROM b GROUP BY user_id, bout"""
+
+REVIEW_VERSIONS_STREAM_SQL = """
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY review_id, date ORDER BY text DESC NULLS LAST, user_id DESC, business_id DESC, stars DESC) AS n
+  FROM reviews WHERE review_id IS NOT NULL AND user_id IS NOT NULL AND business_id IS NOT NULL AND date IS NOT NULL AND stars BETWEEN 1 AND 5)
+SELECT review_id, user_id, business_id, stars, text, date AS valid_from, lead(date) OVER (PARTITION BY review_id ORDER BY date) AS valid_to
+FROM v WHERE n = 1"""
+
+NEW_MEMBER_REVIEWS_STREAM_SQL = """
+SELECT u.user_id, u.member_since, min(r.date) AS first_review, count(DISTINCT r.review_id) AS n_reviews
+FROM (SELECT DISTINCT user_id, member_since FROM users) u JOIN reviews r
+  ON r.user_id = u.user_id AND r.date BETWEEN u.member_since AND u.member_since + INTERVAL 720 HOURS
+GROUP BY u.user_id, u.member_since"""
