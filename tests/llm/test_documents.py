@@ -72,6 +72,25 @@ def test_exact_groups_also_when_keys_collide(docs, empty, key_bits):
     assert exact.exact_groups(empty).count() == 0
 
 
+def test_one_copy_stays_when_ids_repeat_or_lack(spark):
+    rows = [(1, "Same"), (1, "same"), (None, "same"), (None, "No id"), (None, "no ID"), (None, "no id"), (2, None), (2, ""), (3, "Alone"), (None, "alone too")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = exact.exact_groups(table).collect()
+    of = lambda text: [r for r in got if r.text_sha256 == hashlib.sha256(text.encode()).hexdigest()]
+    for text, keep, size in (("same", 1, 3), ("no id", None, 3), ("", 2, 2), ("alone", 3, 1), ("alone too", None, 1)):
+        group = of(text)
+        assert {(r.keep_id, r.group_size) for r in group} == {(keep, size)} and len(group) == size
+        assert [r.doc_id for r in group if r.kept] == [keep]
+
+
+def test_a_frequent_text_moves_once_per_task(spark):
+    table = spark.range(0, 4_000, 1, 4).selectExpr("id as doc_id", "if(id % 3 = 0, 'hot', cast(id div 6 as string)) as text")
+    _, index = exact.build_index(table, key_bits=6, bucket_entries=4)
+    found = index.collect()
+    assert len({r.bucket for r in found}) > 4 and max(r.chain for r in found) > 4
+    assert [(r.keep_id, r.group_size) for r in found if r.text_sha256 == hashlib.sha256(b"hot").hexdigest()] == [(3999, 1334)]
+
+
 def test_copies_are_dropped_by_row(spark):
     base = prose(8, 100)
     rows = [(1, "Twice"), (1, "twice"), (None, "No id"), (None, "No id"), (5, "Alone"), (5, "Copied"), (6, "Copied"),
