@@ -22,6 +22,9 @@ from revmine.llm.text import slices, text_bytes
 KINDS = ("email", "ip", "card", "phone")
 LABELS = 1 + 2 * len(KINDS)  # outside; start and rest of each kind
 TRAINING_DOCUMENTS = 1_000
+TRAINING_STRETCHES = 20
+TRAINING_CHARS = 400
+TRAINING_TOKENS = 60
 REACH = 24
 STEPS = 120
 
@@ -138,8 +141,11 @@ class Tagger:
         return out
 
 
-def train_tagger(examples: list[tuple[str, list[tuple[int, int, int]]]]) -> Tagger:
-    """Fit the random field to texts with their (start, kind, end) spans by gradient ascent."""
+def train_tagger(examples: list[tuple[str, list[tuple[int, int, int]]]], most_tokens: int = TRAINING_TOKENS) -> Tagger:
+    """Fit the random field to texts with their (start, kind, end) spans by gradient ascent.
+
+    Of each stretch the first ``most_tokens`` tokens are learnt from; decoding has no such bound.
+    """
     sequences, truths = [], []
     for text, spans in examples:
         for lo, hi in windows(text):
@@ -150,8 +156,8 @@ def train_tagger(examples: list[tuple[str, list[tuple[int, int, int]]]]) -> Tagg
                 for i in inside:
                     labels[i] = 2 * kind + (1 if i == inside[0] else 2)
             if places:
-                sequences.append(features[:60])
-                truths.append(labels[:60])
+                sequences.append(features[:most_tokens])
+                truths.append(labels[:most_tokens])
     names = {f: i for i, f in enumerate(sorted({f for s in sequences for t in s for f in t}))}
     tagger = Tagger(names, np.zeros((len(names) + 1, LABELS)), np.zeros((LABELS, LABELS)))
     if not sequences:
@@ -210,9 +216,13 @@ def rewritten(text: str, spans: list[tuple[int, int, int]]) -> tuple[str, list[t
     return "".join([*parts, text[last:]]), moved
 
 
-def labelled_examples(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> list[tuple[str, list[tuple[int, int, int]]]]:
+def labelled_examples(docs: DataFrame, most: int = TRAINING_DOCUMENTS, most_stretches: int = TRAINING_STRETCHES,
+                      most_chars: int = TRAINING_CHARS) -> list[tuple[str, list[tuple[int, int, int]]]]:
     """A small labelled table: up to ``most`` stretches of as many documents, marked by the fixed patterns.
 
+    A document gives ``most_stretches`` at most, so that long tables of numbers don't fill the sample, and
+    each is cut to ``most_chars`` characters. These bounds hold for training only.
+
     Each stretch with a phone number comes a second time, without the country code.
     """
     marked = id_and_text(docs).where(F.col("text").rlike("[0-9][0-9]|@"))
@@ -220,12 +230,12 @@ def labelled_examples(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> list[t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [t[max(lo - 10, 0):hi + 10] for t in batch.column("text").to_pylist() for lo, hi in list(windows(t))[:20]]
+            parts = [t[max(lo - 10, 0):hi + 10] for t in batch.column("text").to_pylist() for lo, hi in list(windows(t))[:most_stretches]]
             yield pa.RecordBatch.from_arrays([pa.array(parts, pa.string())], ["part"])
 
     cut = marked.where(F.col("doc_id").isin(ids)).mapInArrow(run, "part string").distinct()
     parts = [r[0] for r in cut.orderBy(F.xxhash64("part"), "part").limit(most).collect()]
-    examples = [(p[:400], pattern_spans(p[:400])) for p in parts]
+    examples = [(p[:most_chars], pattern_spans(p[:most_chars])) for p in parts]
     return examples + [rewritten(t, s) for t, s in examples if any(kind == 3 for _, kind, _ in s)]
 
 
