@@ -84,7 +84,8 @@ def with_following(docs: DataFrame, parts: int | None = None) -> DataFrame:
     """Rows grouped so that each text directly precedes the next one in descending doc_id.
 
     Ranges of ids become partitions. Each is sorted and also gets the first row of the range
-    after it, marked ``ahead``; the last range gets the table's first row. Null ids come last.
+    after it, marked ``ahead``; the last range gets the table's first row. Null ids come last, and
+    rows with one id follow each other in descending order of their texts.
     """
     texts = id_and_text(docs).withColumn("place", F.coalesce("doc_id", F.lit(-(1 << 63))))
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -100,7 +101,7 @@ def with_following(docs: DataFrame, parts: int | None = None) -> DataFrame:
     else:
         texts = texts.withColumn("to", F.struct("part", F.lit(False).alias("ahead")))
     return (texts.select("to.part", "to.ahead", "place", "doc_id", "text").repartitionById(parts, "part")
-            .sortWithinPartitions("part", "ahead", F.desc("place")))
+            .sortWithinPartitions("part", "ahead", F.desc("place"), F.desc("text")))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -184,6 +184,16 @@ def test_fingerprints_follow_the_edit(docs, empty):
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_edits_do_not_depend_on_the_order_of_rows(spark):
+    rows = [(7, "one two three"), (7, "four five six"), (7, "seven eight"), (None, "nine ten"), (None, "eleven twelve"), (3, None), (3, "last one")]
+    order = sorted(rows, key=lambda r: (r[0] or -1, r[1] or ""), reverse=True)
+    expected = [hashlib.sha256((a[:len(a) - len(a) // 2] + b[:len(a) // 2]).encode()).hexdigest()
+                for a, b in zip([t or "" for _, t in order], [t or "" for _, t in order[1:] + order[:1]])]
+    for given in (rows, rows[::-1]):
+        got = fingerprints.compare_fingerprints(spark.createDataFrame(given, "doc_id long, text string")).collect()
+        assert sorted(r.edited_sha256 for r in got) == sorted(expected)
+
+
 def test_encoding_equals_the_library(docs, empty):
     from tokenizers import Tokenizer
     known = Tokenizer.from_file(bpe.default_tokenizer())
