@@ -25,7 +25,7 @@ from revmine.llm.text import slices, text_bytes
 from revmine.session import materialize
 
 DIRECTORY_BITS = 16
-BUCKET_ENTRIES = 20_000
+BUCKET_ENTRIES = 5_000
 ENTRY = "bucket int, key long, chain int, text_sha256 string, keep_id long, group_size long"
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
