@@ -31,7 +31,8 @@ def _keep_one_row(docs: DataFrame, classes: Callable[[DataFrame], DataFrame], be
     with freed_after(docs.sparkSession):
         members = materialize(found.join(numbered.select(F.col("_row").alias("row"), "doc_id"), "row"), "members")
     chosen = members.groupBy("class").agg(best.alias("best")).select("best.row")
-    others = members.join(chosen, "row", "left_anti").select(F.col("row").alias("_row"))
+    with freed_after(docs.sparkSession):  # written first: when few rows go, Spark sees it and no text is shuffled
+        others = materialize(members.join(chosen, "row", "left_anti").select(F.col("row").alias("_row")), "others")
     return numbered.join(others, "_row", "left_anti").select(docs.columns)
 
 
