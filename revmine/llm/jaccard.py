@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revmine.llm.tables import components, documents, fixed_table, freed_after, id_and_text, key_filter, may_hold
-from revmine.llm.text import mix, run_hashes, slices, text_bytes, word_hashes
+from revmine.llm.text import BLOCK_BYTES, mix, run_hashes, slices, text_bytes, word_hashes
 from revmine.session import materialize
 
 SHINGLE_WORDS = 5
@@ -38,7 +38,7 @@ LEADERS = 8
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
     """Per slice: the texts' sorted shingle sets and a 64-bit key of each set (0: empty)."""
-    for batch in slices(batches):
+    for batch in slices(batches, most_bytes=BLOCK_BYTES):
         hashes, _, bounds = word_hashes(*text_bytes(batch.column("text")))
         sets, keys = [], np.zeros(batch.num_rows, dtype=np.int64)
         for i, (lo, hi) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
