@@ -8,12 +8,14 @@ words.
 
 All n-grams count, however rare, so the automaton grows with the corpus and no machine holds it
 whole. Texts are packed into chunks. Each chunk sends its distinct n-grams' hashes, sorted, to the
-tasks that own their ranges and gets the corpus's counts back in the same order.
+tasks that own their ranges and gets the corpus's counts back in the same order. From these it
+compiles the states and arcs that its texts can reach, and its texts walk through them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ ORDER = 3
 DISCOUNT = 0.75
 STRENGTH = 100.0  # failure arcs weigh as much as this many readings of a state
 CHUNK_BYTES = 8 << 20
+STRETCH = 256  # tokens
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 END = np.uint64(0x5BD1E995A3C59AC3)
 
@@ -139,18 +142,86 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def chances(counts: list[tuple[np.ndarray, np.ndarray]], total: int, distinct: int) -> np.ndarray:
-    """Probability of every token after the words before it.
-
-    ``counts`` has, for each length, the n-grams' training counts and the tokens at which they end.
+class Automaton(NamedTuple):
+    """States are numbered, the start state being 0. Every word has an arc from the start state."""
+    words: int
+    arcs: np.ndarray  # state * words + word, ascending
+    weights: np.ndarray
+    targets: np.ndarray
+    failures: np.ndarray
+    failure_weights: np.ndarray
+    after_end: int  # where texts begin
+
+    def read(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Let many readers take one word each: log10 probabilities and new states."""
+        weight, state, waiting = np.zeros(len(word)), state.copy(), np.arange(len(word))
+        while len(waiting):
+            wanted = state[waiting] * self.words + word[waiting]
+            arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            hit = self.arcs[arc] == wanted
+            done, arc, waiting = waiting[hit], arc[hit], waiting[~hit]
+            weight[done] += self.weights[arc]
+            state[done] = self.targets[arc]
+            weight[waiting] += self.failure_weights[state[waiting]]
+            state[waiting] = self.failures[state[waiting]]
+        return weight, state
+
+
+def compile_automaton(grams: list[tuple[np.ndarray, np.ndarray]], counts: list[np.ndarray], total: int,
+                      distinct: int) -> tuple[Automaton, np.ndarray]:
+    """The part of the corpus's automaton that some texts can reach, and the number of each token's word.
+
+    ``grams`` comes from :func:`ngrams`; ``counts`` has the training counts of each length's distinct
+    n-grams, in the order of their hashes.
+    """
+    arcs, failures, failure_weights, states = [], [np.zeros(1, np.int64)], [np.zeros(1)], 1
+    for size, ((keys, at), n) in enumerate(zip(grams, counts), 1):
+        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        place = at[first]  # where each n-gram occurs once
+        if size == 1:
+            words, width, source, shorter = which, len(n), np.zeros(len(n), np.int64), np.zeros(len(n), np.int64)
+            chance = np.where(n > 0, n - DISCOUNT, DISCOUNT * distinct) / total if total else np.ones(len(n))
+        else:
+            before, after = ending[place - 1], ending[place]  # before the first token stands the last one, an end
+            source, shorter = reached[before], reached[after]
+            chance = (n + STRENGTH * chance[after]) / (times[before] + STRENGTH)
+        reached = shorter
+        if size < ORDER:
+            reached = np.where(n > 0, states + np.arange(len(n)), shorter)
+            failures.append(shorter)
+            failure_weights.append(np.log10(STRENGTH / (n + STRENGTH)))
+            states += len(n)
+        if size == 1:
+            after_end = int(reached[words[-1]])
+        kept = np.flatnonzero((n > 0) | (size == 1))
+        arcs.append((source[kept] * width + words[place[kept]], np.log10(chance[kept]), reached[kept]))
+        ending, times = np.zeros(len(words), np.int64), n
+        ending[at] = which
+    key, weight, target = (np.concatenate(x) for x in zip(*arcs))
+    order = np.argsort(key)
+    return Automaton(width, key[order], weight[order], target[order], np.concatenate(failures), np.concatenate(failure_weights), after_end), words
+
+
+def walk(automaton: Automaton, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """log10 probability of every text, all being read side by side from left to right.
+
+    Long texts are read in stretches. A state holds at most ``ORDER - 1`` words, so a reader that
+    starts as many words early, without counting them, is in the right state when its stretch begins.
     """
-    n = counts[0][0]
-    chance = np.where(n > 0, n - DISCOUNT, DISCOUNT * distinct) / total if total else np.ones(len(n))
-    for (shorter, ends), (n, at) in zip(counts, counts[1:]):
-        seen = np.zeros(len(chance), np.int64)
-        seen[ends] = shorter
-        chance[at] = (n + STRENGTH * chance[at]) / (np.roll(seen, 1)[at] + STRENGTH)
-    return chance
+    parts = -(-np.diff(bounds) // STRETCH)
+    text = np.repeat(np.arange(len(parts)), parts)
+    start = bounds[text] + STRETCH * (np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts))
+    begin = np.maximum(start - (ORDER - 1), bounds[text])
+    length = np.minimum(start + STRETCH, bounds[text + 1]) - begin
+    order = np.argsort(-length, kind="stable")
+    text, start, begin, length = text[order], start[order], begin[order], length[order]
+    state, score = np.where(begin == bounds[text], automaton.after_end, 0), np.zeros(len(text))
+    for step in range(length[0]):
+        reading = np.searchsorted(-length, -step)
+        at = begin[:reading] + step
+        weight, state[:reading] = automaton.read(state[:reading], words[at])
+        score[:reading] += np.where(at >= start[:reading], weight, 0)
+    return np.bincount(text, weights=score, minlength=len(parts))
 
 
 def _score(total: int, distinct: int, bits: int):
@@ -164,12 +235,13 @@ def _score(total: int, distinct: int, bits: int):
                     continue
                 texts = _texts(data.as_py())
                 found, bounds = tokens(texts.column("text"))
-                counts = [(np.concatenate(n)[np.unique(keys, return_inverse=True)[1]], at)
-                          for n, (keys, at) in zip(held, ngrams(found, bounds)) if len(at)]
+                grams = [g for g in ngrams(found, bounds) if len(g[1])]
+                counts = [np.concatenate(n) for n in held[:len(grams)]]
                 held = [[] for _ in range(ORDER)]
-                c = counts[0][0]
+                automaton, words = compile_automaton(grams, counts, total, distinct)
+                c = counts[0][words]
                 base = np.log10((c + 1) / (total + distinct + 1))
-                sums = [np.add.reduceat(x, bounds[:-1]) for x in ((c > 0).astype(np.int64), base, np.log10(chances(counts, total, distinct)))]
+                sums = [*(np.add.reduceat(x, bounds[:-1]) for x in ((c > 0).astype(np.int64), base)), walk(automaton, words, bounds)]
                 yield pa.RecordBatch.from_arrays(
                     [*(texts.column(x).combine_chunks() for x in ("doc_id", "learn")), pa.array(np.diff(bounds)), pa.array(sums[0]),
                      pa.array(np.full(len(texts), total)), pa.array(sums[1]), pa.array(sums[2])],
