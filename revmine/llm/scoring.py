@@ -31,6 +31,7 @@ ORDER = 3
 DISCOUNT = 0.75
 STRENGTH = 100.0  # failure arcs weigh as much as this many readings of a state
 CHUNK_BYTES = 8 << 20
+PART_TOKENS = 1 << 18
 STRETCH = 256  # tokens
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 END = np.uint64(0x5BD1E995A3C59AC3)
@@ -167,17 +168,16 @@ class Automaton(NamedTuple):
         return weight, state
 
 
-def compile_automaton(grams: list[tuple[np.ndarray, np.ndarray]], counts: list[np.ndarray], total: int,
-                      distinct: int) -> tuple[Automaton, np.ndarray]:
+def compile_automaton(found: np.ndarray, bounds: np.ndarray, seen: np.ndarray, total: int, distinct: int) -> tuple[Automaton, np.ndarray]:
     """The part of the corpus's automaton that some texts can reach, and the number of each token's word.
 
-    ``grams`` comes from :func:`ngrams`; ``counts`` has the training counts of each length's distinct
-    n-grams, in the order of their hashes.
+    ``seen`` has a row for each length: how often training has the n-gram that ends at each token.
     """
     arcs, failures, failure_weights, states = [], [np.zeros(1, np.int64)], [np.zeros(1)], 1
-    for size, ((keys, at), n) in enumerate(zip(grams, counts), 1):
+    for size, (keys, at) in enumerate(ngrams(found, bounds), 1):
         _, first, which = np.unique(keys, return_index=True, return_inverse=True)
         place = at[first]  # where each n-gram occurs once
+        n = seen[size - 1, place]
         if size == 1:
             words, width, source, shorter = which, len(n), np.zeros(len(n), np.int64), np.zeros(len(n), np.int64)
             chance = np.where(n > 0, n - DISCOUNT, DISCOUNT * distinct) / total if total else np.ones(len(n))
@@ -224,6 +224,17 @@ def walk(automaton: Automaton, words: np.ndarray, bounds: np.ndarray) -> np.ndar
     return np.bincount(text, weights=score, minlength=len(parts))
 
 
+def _walk_parts(found: np.ndarray, bounds: np.ndarray, seen: np.ndarray, total: int, distinct: int) -> np.ndarray:
+    """Scores of all texts, with an automaton for every ``PART_TOKENS`` tokens or so, to save memory."""
+    cuts = [0, *(np.flatnonzero(np.diff(bounds[:-1] // PART_TOKENS)) + 1).tolist(), len(bounds) - 1]
+    scores = []
+    for first, last in zip(cuts, cuts[1:]):
+        lo, hi = bounds[first], bounds[last]
+        own = bounds[first:last + 1] - lo
+        scores.append(walk(*compile_automaton(found[lo:hi], own, seen[:, lo:hi], total, distinct), own))
+    return np.concatenate(scores)
+
+
 def _score(total: int, distinct: int, bits: int):
     """Score chunks: rows come as a chunk's n-gram counts by part, then its texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,13 +246,14 @@ def _score(total: int, distinct: int, bits: int):
                     continue
                 texts = _texts(data.as_py())
                 found, bounds = tokens(texts.column("text"))
-                grams = [g for g in ngrams(found, bounds) if len(g[1])]
-                counts = [np.concatenate(n) for n in held[:len(grams)]]
+                seen = np.zeros((ORDER, len(found)), np.int64)
+                for times, n, (keys, at) in zip(seen, held, ngrams(found, bounds)):
+                    if len(at):
+                        times[at] = np.concatenate(n)[np.unique(keys, return_inverse=True)[1]]
                 held = [[] for _ in range(ORDER)]
-                automaton, words = compile_automaton(grams, counts, total, distinct)
-                c = counts[0][words]
-                base = np.log10((c + 1) / (total + distinct + 1))
-                sums = [*(np.add.reduceat(x, bounds[:-1]) for x in ((c > 0).astype(np.int64), base)), walk(automaton, words, bounds)]
+                base = np.log10((seen[0] + 1) / (total + distinct + 1))
+                sums = [*(np.add.reduceat(x, bounds[:-1]) for x in ((seen[0] > 0).astype(np.int64), base)),
+                        _walk_parts(found, bounds, seen, total, distinct)]
                 yield pa.RecordBatch.from_arrays(
                     [*(texts.column(x).combine_chunks() for x in ("doc_id", "learn")), pa.array(np.diff(bounds)), pa.array(sums[0]),
                      pa.array(np.full(len(texts), total)), pa.array(sums[1]), pa.array(sums[2])],

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -280,3 +281,16 @@ def test_private_patterns_and_other_spellings(spark, empty):
     got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in private.find_private(rows, tagger).collect()}
     assert got == {1: [("phone", 10, 24)], 2: [], 3: []}
     assert private.find_private(empty, private.train_tagger([])).count() == 0
+
+
+def test_scores_do_not_depend_on_parts_and_stretches(monkeypatch):
+    texts = pa.array([" ".join(random.Random(i).choices("abcdefgh", k=(0, 1, 2, 50, 255, 256, 257, 900)[i % 8])) for i in range(80)])
+    found, bounds = scoring.tokens(texts)
+    seen = np.zeros((scoring.ORDER, len(found)), np.int64)
+    for times, (keys, at) in zip(seen, scoring.ngrams(found, bounds)):
+        _, which, n = np.unique(keys, return_inverse=True, return_counts=True)
+        times[at] = np.where(n > 2, n, 0)[which]
+    whole = scoring._walk_parts(found, bounds, seen, len(found), 9)
+    monkeypatch.setattr(scoring, "PART_TOKENS", 500)
+    monkeypatch.setattr(scoring, "STRETCH", 7)
+    assert np.allclose(whole, scoring._walk_parts(found, bounds, seen, len(found), 9))
