@@ -162,6 +162,22 @@ def extend_itemsets(level: DataFrame) -> DataFrame:
             .select(F.array("x", "y", "z").alias("itemset")))
 
 
+def extend_itemsets_all_sizes(frequent: DataFrame) -> DataFrame:
+    """Candidates of every size from three up whose subsets one item smaller are all in ``frequent``.
+
+    ``frequent`` has sorted arrays in ``itemset``, of any sizes. Two sets that differ in their last
+    item only propose their union; its other subsets are then looked up.
+    """
+    known = frequent.where(F.size("itemset") >= 2).select("itemset")
+    parts = known.select("itemset", F.expr("slice(itemset, 1, size(itemset) - 1)").alias("prefix"), F.element_at("itemset", -1).alias("last"))
+    proposed = (parts.join(parts.select("prefix", F.col("last").alias("next")), "prefix").where("last < next")
+                .select(F.array_append("itemset", F.col("next")).alias("candidate")))
+    others = (proposed.withColumn("at", F.explode(F.expr("sequence(1, size(candidate) - 2)")))
+              .withColumn("itemset", F.expr("concat(slice(candidate, 1, at - 1), slice(candidate, at + 1, size(candidate)))")))
+    return (others.join(known, "itemset", "left_semi").groupBy("candidate").agg(F.count(F.lit(1)).alias("n"))
+            .where("n = size(candidate) - 2").select(F.col("candidate").alias("itemset"), F.size("candidate").alias("size")))
+
+
 # --- SON ---------------------------------------------------------------------------
 
 def son_candidates(pairs: DataFrame, support: int, chunks: int = 2) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revmine.operators import history as ops
+from revmine.operators.keywords import distinctive_words
 from revmine.operators.recommend import split_ratings
 from revmine.plans import recommend, reviews
 from revmine.session import scratch_path
@@ -30,6 +31,15 @@ def run_rating_before_review(spark: SparkSession, reviews_path: str, out_path: s
     return _write(ops.rating_before_review(_current(spark, reviews_path)), out_path)
 
 
+def business_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_business_keywords(spark, table_path(data_dir, "reviews"), scratch_path(spark, "business-keywords"))
+
+
+def run_business_keywords(spark: SparkSession, reviews_path: str, out_path: str) -> DataFrame:
+    """Write the ten words that best set each business's reviews apart from those of others."""
+    return _write(distinctive_words(_current(spark, reviews_path), "business_id"), out_path)
+
+
 def coordinated_reviewers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_coordinated_reviewers(spark, table_path(data_dir, "reviews"), scratch_path(spark, "coordinated-reviewers"))
 
@@ -99,3 +109,14 @@ SELECT user_id, business_id, r.stars AS review_stars, t.stars AS training_stars,
        CASE WHEN t.stars IS NULL THEN 'only_reviews' WHEN r.stars IS NULL THEN 'only_training'
             WHEN abs(r.stars - t.stars) <= 1e-9 THEN 'same' ELSE 'changed' END AS status
 FROM r FULL JOIN t USING (user_id, business_id)"""
+
+BUSINESS_KEYWORDS_JOB_SQL = rf"""
+WITH {reviews._VALID_REVIEWS_CTE},
+w AS (SELECT business_id, unnest(regexp_extract_all(lower(text), '\p{{L}}+')) AS word FROM cur),
+u AS (SELECT business_id, word, count(*) AS n_uses FROM w GROUP BY business_id, word),
+d AS (SELECT word, count(*) AS n_keys FROM u GROUP BY word),
+s AS (SELECT business_id, word, n_uses, n_uses * ln((SELECT count(DISTINCT business_id) FROM u) / n_keys) AS score
+      FROM u JOIN d USING (word)),
+r AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY round(score, 9) DESC, word) AS rank
+      FROM s WHERE round(score, 9) > 0)
+SELECT business_id, CAST(rank AS INTEGER) AS rank, word, n_uses, score FROM r WHERE rank <= 10"""

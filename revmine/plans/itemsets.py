@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revmine.operators import itemsets as ops
+from revmine.session import materialize
 from revmine.sources import loaders, sinks
 from revmine.sources.readers import read_interactions, read_named
 
@@ -23,6 +24,7 @@ BUSINESS_SUPPORT_FLOOR = 6
 QUALIFY_K = 5
 CHUNKS = 2
 RULE_SUPPORT = 10
+CANDIDATE_SUPPORT = 10
 RULE_CONFIDENCE = 0.5
 
 
@@ -80,6 +82,12 @@ def extend_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.extend_itemsets(ops.frequent_pairs(pairs, s))
 
 
+def extend_itemsets_all_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of three or more businesses that may be frequent, judging by their subsets."""
+    pairs = ops.basket_items(_visits(spark, data_dir), "user_id", "business_id")
+    return ops.extend_itemsets_all_sizes(materialize(ops.frequent_itemsets(pairs, CANDIDATE_SUPPORT), "frequent"))
+
+
 def son_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs, s = _user_pairs(spark, data_dir)
     return ops.son(pairs, s, CHUNKS)[0].select("itemset", "size")
@@ -238,3 +246,12 @@ FREQUENT_ITEMSETS_QUALIFIED_SQL = _all_frequent_sql(
 SON_USER_BASKETS_JOB_SQL = FREQUENT_ITEMSETS_SQL
 SON_BUSINESS_BASKETS_JOB_SQL = FREQUENT_ITEMSETS_BY_BUSINESS_SQL
 SON_QUALIFIED_BASKETS_JOB_SQL = FREQUENT_ITEMSETS_QUALIFIED_SQL
+
+EXTEND_ITEMSETS_ALL_SIZES_SQL = f"""
+WITH f AS ({_all_frequent_sql(_pairs_cte("user_id", "business_id", 0, CANDIDATE_SUPPORT))}),
+c AS (SELECT list_append(a.itemset, b.itemset[-1]) AS itemset FROM f a JOIN f b
+      ON a.size = b.size AND a.size >= 2 AND a.itemset[:-2] = b.itemset[:-2] AND a.itemset[-1] < b.itemset[-1]),
+s AS (SELECT itemset, unnest(range(1, len(itemset) + 1)) AS gap FROM c)
+SELECT s.itemset, CAST(len(s.itemset) AS INTEGER) AS size
+FROM s JOIN f ON f.itemset = list_concat(s.itemset[1:gap - 1], s.itemset[gap + 1:])
+GROUP BY s.itemset HAVING count(*) = len(s.itemset)"""

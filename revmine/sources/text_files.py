@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revmine.sources.loaders import is_header_row
+
 
 def lines_without_headers(spark: SparkSession, path: str) -> DataFrame:
     """``value`` and ``is_header`` of every line in all files below ``path``.
@@ -38,9 +40,32 @@ def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("user_id", "business_id", "stars", kind.alias("kind"))
 
 
+def read_visit_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``user_id``, ``business_id`` and ``kind`` (header, incomplete or visit) of every line below ``path``.
+
+    The first two fields count, so rating files will do as well. A line that lacks one is incomplete; a
+    header is a line that names both columns, wherever it stands.
+    """
+    fields = F.from_csv("value", "user_id string, business_id string")
+    rows = (spark.read.option("recursiveFileLookup", True).text(path).withColumn("fields", fields)
+            .select(*[F.nullif(F.col(f"fields.{c}"), F.lit("")).alias(c) for c in ("user_id", "business_id")]))
+    kind = (F.when(F.col("user_id").isNull() | F.col("business_id").isNull(), "incomplete")
+            .when(is_header_row(), "header").otherwise("visit"))
+    return rows.withColumn("kind", kind)
+
+
+def import_visits(spark: SparkSession, path: str, out_path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write the visits in all files below ``path``; returns them and the number of lines of each kind."""
+    return _import(read_visit_lines(spark, path), ("header", "incomplete", "visit"), out_path)
+
+
 def import_ratings(spark: SparkSession, path: str, out_path: str) -> tuple[DataFrame, dict[str, int]]:
     """Write the ratings in all files below ``path``; returns them and the number of lines of each kind."""
-    rows = read_rating_lines(spark, path)
-    counts = {"header": 0, "incomplete": 0, "rating": 0} | {r["kind"]: r["count"] for r in rows.groupBy("kind").count().collect()}
-    rows.where("kind = 'rating'").drop("kind").write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path), counts
+    return _import(read_rating_lines(spark, path), ("header", "incomplete", "rating"), out_path)
+
+
+def _import(rows: DataFrame, kinds: tuple[str, ...], out_path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write the lines of the last of ``kinds`` and count those of each."""
+    counts = dict.fromkeys(kinds, 0) | {r["kind"]: r["count"] for r in rows.groupBy("kind").count().collect()}
+    rows.where(F.col("kind") == kinds[-1]).drop("kind").write.mode("overwrite").parquet(out_path)
+    return rows.sparkSession.read.parquet(out_path), counts

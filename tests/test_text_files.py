@@ -1,6 +1,6 @@
 """CSV text files whose headers have any names and recur."""
 
-from revmine.sources.text_files import import_ratings
+from revmine.sources.text_files import import_ratings, import_visits
 
 
 def test_headers_are_recognised_by_the_first_line(spark, tmp_path):
@@ -26,3 +26,12 @@ def test_long_files_are_read_in_several_blocks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert counts == {"header": 200, "incomplete": 0, "rating": 19_800}
     assert ratings.distinct().count() == 19_800
+
+
+def test_visits_come_from_the_first_two_fields(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("user_id,business_id\nu1,b1\nu1,b1\nu2\n,b3\nuser_id,business_id\n u3 ,b3")
+    (tmp_path / "in" / "b.csv").write_text("user_id,business_id,stars\nu4,b4,5\nu5,,1\n\nu6,b6,1,x,y\nuser_id,b7,2\n")
+    visits, counts = import_visits(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(map(tuple, visits.collect())) == [(" u3 ", "b3"), ("u1", "b1"), ("u1", "b1"), ("u4", "b4"), ("u6", "b6"), ("user_id", "b7")]
+    assert counts == {"header": 3, "incomplete": 4, "visit": 6}
