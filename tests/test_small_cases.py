@@ -277,3 +277,23 @@ def test_near_duplicate_reviews_across_rows_of_one_id(spark):
     got = {(r.id_1, r.id_2): r.similarity
            for r in similarity.similar_pairs(shingles.toDF("set_id", "member")).collect()}
     assert got == {("r1", "r2"): 6 / 7, ("r1", "r3"): 5 / 6, ("r2", "r3"): 5 / 7}
+
+
+@pytest.mark.parametrize("search", [similarity.similar_pairs])
+def test_sets_that_share_one_frequent_member_are_not_compared(spark, monkeypatch, search):
+    compared, compare = [], similarity._compare
+    monkeypatch.setattr(similarity, "_compare", lambda pairs, sets: compared.append(pairs.count()) or compare(pairs, sets))
+    rows = [(f"s{n:03}", member) for n in range(300) for member in ("everywhere", f"x{n}", f"y{n}", f"z{n}")]
+    rows += [("twin", member) for member in ("everywhere", "x7", "y7")]
+    found = search(spark.createDataFrame(rows, "set_id string, member string")).collect()
+    assert [(r.id_1, r.id_2) for r in found] == [("s007", "twin")]
+    assert compared[0] < 30
+
+
+def test_equal_sets_are_searched_once_and_all_paired(spark, monkeypatch):
+    compared, compare = [], similarity._compare
+    monkeypatch.setattr(similarity, "_compare", lambda pairs, sets: compared.append(pairs.count()) or compare(pairs, sets))
+    rows = [(f"s{n}", member) for n in range(5) for member in "abc"] + [("t", member) for member in "abcd"]
+    found = {(r.id_1, r.id_2): r.similarity for r in similarity.similar_pairs(spark.createDataFrame(rows, "set_id string, member string")).collect()}
+    assert found == {(f"s{a}", f"s{b}"): 1.0 for b in range(5) for a in range(b)} | {(f"s{n}", "t"): 0.75 for n in range(5)}
+    assert compared == [1]
