@@ -297,3 +297,12 @@ def test_equal_sets_are_searched_once_and_all_paired(spark, monkeypatch):
     found = {(r.id_1, r.id_2): r.similarity for r in similarity.similar_pairs(spark.createDataFrame(rows, "set_id string, member string")).collect()}
     assert found == {(f"s{a}", f"s{b}"): 1.0 for b in range(5) for a in range(b)} | {(f"s{n}", "t"): 0.75 for n in range(5)}
     assert compared == [1]
+
+
+def test_shingles_are_not_moved(spark):
+    rows = [("r1", "a b c d"), ("r1", "b c d e"), ("r1", None), ("r2", "a b c")]
+    shingles = similarity.review_shingles(spark.createDataFrame(rows, "review_id string, text string"))
+    assert sorted(tuple(r) for r in shingles.collect()) == [("r1", "a b c"), ("r1", "b c d"), ("r1", "c d e"), ("r2", "a b c")]
+    plan = shingles._jdf.queryExecution().sparkPlan().toString()
+    above = shingles._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
+    assert "Generate explode" in plan and "Exchange" not in above
