@@ -279,7 +279,7 @@ def test_near_duplicate_reviews_across_rows_of_one_id(spark):
     assert got == {("r1", "r2"): 6 / 7, ("r1", "r3"): 5 / 6, ("r2", "r3"): 5 / 7}
 
 
-@pytest.mark.parametrize("search", [similarity.similar_pairs])
+@pytest.mark.parametrize("search", [similarity.similar_pairs, lambda members: similarity.overlap_pairs(members, 2)])
 def test_sets_that_share_one_frequent_member_are_not_compared(spark, monkeypatch, search):
     compared, compare = [], similarity._compare
     monkeypatch.setattr(similarity, "_compare", lambda pairs, sets: compared.append(pairs.count()) or compare(pairs, sets))
