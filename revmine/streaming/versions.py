@@ -1,58 +1,35 @@
 """Every version of each review with its time in force, kept up to date as rows and edits arrive.
 
-A review's versions are state of their own under its id, so a batch costs what its own rows and their
-reviews hold, however long the table has become. Versions may arrive in any order: one that comes late
-takes its place between its neighbours. Each batch writes the versions that are new or changed; the
-latest row of a version counts. State is never dropped, as a review can be edited at any time.
+Each version is state of its own under its review and date, so a batch costs what its own rows hold,
+however long the table has become. Versions may arrive in any order: the time to which one is in force
+is the start of the next one when the table is read. Each batch writes the versions that have new rows;
+the greatest row of a version counts. State is never dropped, as a review can be edited at any time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revmine.sources.loaders import split_reviews
 from revmine.streaming.reviews import _append_changes
 
-VERSION = "valid_from long, has_text boolean, text string, user_id string, business_id string, stars double"
-FIELDS = [field.split()[0] for field in VERSION.split(", ")]
-CHANGE = f"review_id string, {VERSION}, valid_to long"
-
-
-def _in_force(versions: dict[int, tuple]) -> dict[int, tuple]:
-    """Each version's columns and the start of the next one."""
-    starts = sorted(versions)
-    return {start: (*versions[start], after) for start, after in zip(starts, [*starts[1:], None])}
-
-
-def _add_rows(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    versions = {start: tuple(rest) for start, *rest in state.get[0]} if state.exists else {}
-    before = _in_force(versions)
-    for part in parts:
-        for start, *rest in part[FIELDS].itertuples(index=False):
-            versions[start] = max(versions.get(start, ()), tuple(rest))
-    changed = [(*key, start, *rest) for start, rest in _in_force(versions).items() if before.get(start) != rest]
-    if changed:
-        state.update(([(start, *rest) for start, rest in versions.items()],))
-        yield pd.DataFrame(changed, columns=["review_id", *FIELDS, "valid_to"]).astype({"valid_to": "Int64"})
+CHANGE = ("review_id string, valid_from long, "
+          "version struct<has_text: boolean, text: string, user_id: string, business_id: string, stars: double>")
 
 
 def changed_versions(reviews: DataFrame) -> DataFrame:
-    """Streaming: the versions that each batch of raw reviews adds or changes.
+    """Streaming: the versions for which each batch of raw reviews has new rows.
 
     Rows that loading would reject are left out. Of rows equal in review_id and date, the one with
     the greatest text (null lowest), then member, business and stars gives the version.
     """
     valid, _ = split_reviews(reviews)
-    rows = valid.select("review_id", F.unix_micros("date").alias("valid_from"), F.col("text").isNotNull().alias("has_text"),
-                        F.coalesce("text", F.lit("")).alias("text"), "user_id", "business_id", "stars")
-    return rows.groupBy("review_id").applyInPandasWithState(
-        _add_rows, CHANGE, f"versions array<struct<{VERSION.replace(' ', ':').replace(',:', ',')}>>", "update", GroupStateTimeout.NoTimeout)
+    version = F.struct(F.col("text").isNotNull().alias("has_text"), "text", "user_id", "business_id", "stars")
+    rows = valid.select("review_id", F.unix_micros("date").alias("valid_from"), version.alias("version"))
+    new = rows.withColumn("row", F.xxhash64("version")).dropDuplicates(["review_id", "valid_from", "row"])
+    return new.groupBy("review_id", "valid_from").agg(F.max("version").alias("version"))
 
 
 def start_review_versions(reviews: DataFrame, output: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -63,12 +40,11 @@ def start_review_versions(reviews: DataFrame, output: str, checkpoint: str, avai
 
 def read_review_versions(spark: SparkSession, output: str) -> DataFrame:
     """All versions after the last batch: valid_from is included, valid_to is not, null means still in force."""
-    changes = spark.read.schema(f"{CHANGE}, batch_id int").parquet(output)
-    latest = changes.groupBy("review_id", "valid_from").agg(
-        F.max_by(F.struct("user_id", "business_id", "stars", F.when(F.col("has_text"), F.col("text")).alias("text"), "valid_to"),
-                 "batch_id").alias("v"))
+    changes = spark.read.schema(f"{CHANGE}, batch_id int").parquet(output).repartition("review_id")
+    latest = changes.groupBy("review_id", "valid_from").agg(F.max_by("version", "batch_id").alias("v"))
+    following = F.lead("valid_from").over(Window.partitionBy("review_id").orderBy("valid_from"))
     return latest.select("review_id", "v.user_id", "v.business_id", "v.stars", "v.text",
-                         F.timestamp_micros("valid_from").alias("valid_from"), F.timestamp_micros("v.valid_to").alias("valid_to"))
+                         F.timestamp_micros("valid_from").alias("valid_from"), F.timestamp_micros(following).alias("valid_to"))
 
 
 def reviews_as_of(versions: DataFrame, when: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from revmine.sources.schemas import REVIEWS, USERS
 from revmine.streaming.members import member_stream, read_new_member_reviews, start_new_member_reviews
 from revmine.streaming.reviews import review_stream
-from revmine.streaming.versions import read_review_versions, reviews_as_of, start_review_versions
+from revmine.streaming.versions import changed_versions, read_review_versions, reviews_as_of, start_review_versions
 
 START = dt.datetime(2021, 3, 1)
 
@@ -57,6 +57,13 @@ def test_versions_in_any_order_and_after_restarts(spark, tmp_path):
     assert {(r.review_id, r.text) for r in past.collect()} == {("r1", "first"), ("r2", "")}
 
 
+def test_versions_are_kept_without_a_python_call_per_review(spark, tmp_path):
+    source = str(tmp_path / "in")
+    write_rows(spark, [("r1", "a", "x", 4.0, "t", day(1))], "review_id string, user_id string, business_id string, stars double, text string, date timestamp", REVIEWS, source)
+    plan = changed_versions(review_stream(spark, source))._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan
+
+
 def run_members(spark, tmp_path, steps, delay=None):
     """Feed (members, reviews) step by step, restarting the stream each time; return the result and the rows in state."""
     users, reviews, out, checkpoint = (str(tmp_path / n) for n in ("users", "reviews", "out", "checkpoint"))
