@@ -167,6 +167,14 @@ def test_betweenness_matches_brute_force_and_laws(spark, small_friend_graph):
     assert all(math.isclose(sampled[e], v, abs_tol=1e-9) for e, v in got.items())
 
 
+def test_betweenness_moves_numbers_instead_of_ids(spark, monkeypatch):
+    written, write = {}, graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df, name: written.update({name: df.dtypes}) or write(df, name))
+    edges = spark.createDataFrame([("a", "b"), ("b", "c")], "src string, dst string")
+    assert {tuple(r) for r in graph.edge_betweenness(edges).collect()} == {("a", "b", 2.0), ("b", "c", 2.0)}
+    assert "string" not in {kind for name in ("graph-adjacency", "bfs-level", "bfs-credit") for _, kind in written[name]}
+
+
 def test_sampled_betweenness_estimates_the_total(spark, small_friend_graph):
     edges, pairs = small_friend_graph
     total = sum(brute.betweenness(pairs).values())
