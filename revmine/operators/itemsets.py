@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmine.functions.columns import chunk_of
+from revmine.operators.ids import dense_index
 from revmine.session import materialize
 
 
@@ -92,21 +93,29 @@ def _is_empty(df: DataFrame) -> bool:
 def apriori(pairs: DataFrame, support: int, max_size: int | None = None) -> DataFrame:
     """Every itemset in at least ``support`` baskets: itemset, size, support.
 
-    One table is written per level: the occurrences of that level's
-    frequent itemsets. The level's supports are counted back from it.
+    Baskets, items and frequent itemsets have numbers, as every level moves them
+    many times: an itemset is the number of the set without its last item, and
+    that item. Items are numbered in the order of their ids.
     """
-    grown = _singletons(pairs)
+    kept = materialize(pairs.join(frequent_items(pairs, support).select("item"), "item", "left_semi"), "itemsets-kept")
+    items, owners = (materialize(dense_index(kept, c), "itemsets-codes") for c in ("item", "basket"))
+    grown = materialize(kept.join(items.withColumnRenamed("code", "last"), "item").join(owners, "basket")
+                        .select(F.col("code").alias("basket"), F.lit(-1).cast("bigint").alias("prefix"), "last"), "itemsets-occurrences")
     levels = []
-    size = 1
-    while max_size is None or size <= max_size:
-        frequent = (grown.groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
-                    .where(F.col("support") >= support).select("itemset"))
-        occ = materialize(grown.join(frequent, "itemset", "left_semi"), "itemsets-occurrences")
-        if _is_empty(occ):
+    while max_size is None or len(levels) < max_size:
+        frequent = materialize(grown.groupBy("prefix", "last").agg(F.count(F.lit(1)).alias("support"))
+                               .where(F.col("support") >= support).withColumn("set", F.monotonically_increasing_id()), "itemsets-frequent")
+        if _is_empty(frequent):
             break
-        levels.append(occ.groupBy("itemset").agg(F.count(F.lit(1)).alias("support")))
-        grown = _grow(occ)
-        size += 1
+        named = frequent.join(items.withColumnRenamed("code", "last"), "last").withColumn("itemset", F.array("item"))
+        if levels:
+            named = named.join(levels[-1].select(F.col("set").alias("prefix"), F.col("itemset").alias("start")), "prefix") \
+                .withColumn("itemset", F.concat("start", "itemset"))
+        levels.append(materialize(named.select("set", "itemset", "support"), "itemsets-level"))
+        occ = materialize(grown.join(frequent.drop("support"), ["prefix", "last"]), "itemsets-occurrences")
+        longer = occ.select("basket", "prefix", F.col("last").alias("next"))
+        grown = (occ.join(longer, ["basket", "prefix"]).where("last < next")
+                 .select("basket", F.col("set").alias("prefix"), F.col("next").alias("last")))
     if not levels:
         return _empty_itemsets(pairs)
     return _union_levels(levels, ["itemset", "support"]).transform(_with_size) \
@@ -302,13 +311,14 @@ def fpgrowth(pairs: DataFrame, support: int, num_partitions: int | None = None)
                         F.col("freq").cast("bigint").alias("support"))
 
 
-def frequent_itemsets(pairs: DataFrame, support: int, method: str = "fpgrowth",
+def frequent_itemsets(pairs: DataFrame, support: int, method: str = "apriori",
                       chunks: int = 2) -> DataFrame:
     """Every itemset with support >= ``support``: itemset, size, support.
 
-    ``method`` is ``fpgrowth`` (Spark ML's parallel FP-Growth), ``apriori``
-    (level-wise joins) or ``son`` (two passes over ``chunks`` chunks); all
-    give the same rows.
+    ``method`` is ``apriori`` (level-wise joins), ``fpgrowth`` (Spark ML's
+    parallel FP-Growth, whose trees are as deep as the longest basket and fail
+    on baskets of thousands of frequent items) or ``son`` (two passes over
+    ``chunks`` chunks); all give the same rows.
     """
     if method == "apriori":
         return apriori(pairs, support)

@@ -27,7 +27,7 @@ def _baskets(pairs) -> list[set[str]]:
 def test_son_equals_fpgrowth_and_brute_force(spark, sf001, chunks):
     pairs, s = itemset_plans._user_pairs(spark, sf001)
     expected = brute.frequent_sets(_baskets(pairs), s)
-    for df in (itemsets.son(pairs, s, chunks)[1], itemsets.frequent_itemsets(pairs, s),
+    for df in (itemsets.son(pairs, s, chunks)[1], itemsets.frequent_itemsets(pairs, s, "fpgrowth"),
                itemsets.frequent_itemsets(pairs.repartition(5), s, "apriori")):
         got = {tuple(r.itemset): r.support for r in df.collect()}
         assert got == expected

@@ -261,6 +261,18 @@ def test_association_rules(spark):
         (("a", "c"), "b"): (2, 1.0, 1.5), (("b", "c"), "a"): (2, 1.0, 1.2)}
 
 
+def _with_long_basket(spark, others: list[str]):
+    """One basket of 3,000 items that are all frequent at a support of 2, and baskets of the items named by letters."""
+    rows = [(basket, f"{n:04}") for n in range(3000) for basket in ("long", f"own {n}")]
+    rows += [("long", item) for item in sorted(set("".join(others)))] + [(str(n), item) for n, items in enumerate(others) for item in items]
+    return spark.createDataFrame(rows, "basket string, item string")
+
+
+def test_association_rules_with_a_long_basket(spark):
+    rules = itemsets.association_rules(_with_long_basket(spark, ["ab", "b"]), 2, 0.6).collect()
+    assert {(tuple(r.antecedent), r.consequent, r.support, r.confidence) for r in rules} == {(("a",), "b", 2, 1.0), (("b",), "a", 2, 2 / 3)}
+
+
 def test_latest_rating_is_held_back(spark):
     rows = [("u", "a", 2.0, 1), ("u", "a", 4.0, 3), ("u", "a", 5.0, 3), ("u", "b", 1.0, 3), ("u", "c", 9.0, 9),
             ("v", "a", 3.0, 1), ("v", "b", None, 2), (None, "b", 3.0, 2)]
