@@ -273,6 +273,11 @@ def test_association_rules_with_a_long_basket(spark):
     assert {(tuple(r.antecedent), r.consequent, r.support, r.confidence) for r in rules} == {(("a",), "b", 2, 1.0), (("b",), "a", 2, 2 / 3)}
 
 
+def test_candidates_of_all_sizes_with_a_long_basket(spark):
+    frequent = itemsets.frequent_itemsets(_with_long_basket(spark, ["ab", "ac", "bc"]), 2)
+    assert [tuple(r) for r in itemsets.extend_itemsets_all_sizes(frequent).collect()] == [(["a", "b", "c"], 3)]
+
+
 def test_latest_rating_is_held_back(spark):
     rows = [("u", "a", 2.0, 1), ("u", "a", 4.0, 3), ("u", "a", 5.0, 3), ("u", "b", 1.0, 3), ("u", "c", 9.0, 9),
             ("v", "a", 3.0, 1), ("v", "b", None, 2), (None, "b", 3.0, 2)]
