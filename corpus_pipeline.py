@@ -12,28 +12,30 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from revmine.llm import bpe, exact, jaccard, language, mixing
-from revmine.llm.tables import documents, freed_after
-from revmine.session import materialize
+from revmine.llm.tables import documents
+from revmine.session import freed_after, materialize
+
+ROW = "row"  # a number of its own for each row, as a doc_id may be null or occur more than once
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter or in none of the languages that ``lang`` names."""
-    return language.keep_identified(docs, language.train_filters(docs))
+    """Drop documents without a letter or in none of the languages that ``lang`` names, and number the rest.
 
+    The numbers are written with the texts, so that later stages need no numbered copy of their own.
+    """
+    return language.keep_identified(docs, language.train_filters(docs)).withColumn(ROW, F.monotonically_increasing_id())
 
-def _keep_one_row(docs: DataFrame, classes: Callable[[DataFrame], DataFrame], best: Column) -> DataFrame:
-    """Of each class of texts keep the ``best`` row.
 
-    Rows are told apart by a number of their own, as a doc_id may be null or occur more than once.
-    """
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    found = classes(numbered.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+def _keep_one_row(docs: DataFrame, classes: Callable[[DataFrame], DataFrame], best: Column) -> DataFrame:
+    """Of each class of texts keep the ``best`` row. Rows without a number are written with one first."""
+    numbered = docs if ROW in docs.columns else materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    found = classes(numbered.select(F.col(ROW).alias("doc_id"), "text")).withColumnRenamed("doc_id", ROW)
     with freed_after(docs.sparkSession):
-        members = materialize(found.join(numbered.select(F.col("_row").alias("row"), "doc_id"), "row"), "members")
+        members = materialize(found.join(numbered.select(ROW, "doc_id"), ROW), "members")
     chosen = members.groupBy("class").agg(best.alias("best")).select("best.row")
     with freed_after(docs.sparkSession):  # written first: when few rows go, Spark sees it and no text is shuffled
-        others = materialize(members.join(chosen, "row", "left_anti").select(F.col("row").alias("_row")), "others")
-    return numbered.join(others, "_row", "left_anti").select(docs.columns)
+        others = materialize(members.join(chosen, ROW, "left_anti").select(ROW), "others")
+    return numbered.join(others, ROW, "left_anti").select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,6 +52,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents by their source's rate and shuffle them."""
+    docs = docs.drop(ROW)
     return mixing.mix_sources(docs).select(docs.columns)
 
 

@@ -21,19 +21,21 @@ five words have one shingle, their whole word sequence. Shingles are 64-bit hash
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from revmine.llm.tables import components, documents, fixed_table, freed_after, id_and_text, key_filter, may_hold
+from revmine.llm.tables import components, documents, fixed_table, id_and_text, key_filter, may_hold
 from revmine.llm.text import BLOCK_BYTES, mix, run_hashes, slices, text_bytes, word_hashes
-from revmine.session import materialize
+from revmine.session import discard, freed_after, materialize
 
 SHINGLE_WORDS = 5
 SLOT_BITS = 18
 LEADERS = 8
+SET_PARTS = 2  # whole sets are larger than their texts: so many parts of them are written and moved one after another
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
@@ -165,14 +167,19 @@ def _narrow(pairs: DataFrame, texts: DataFrame, profiles: DataFrame, whole: bool
     wanted = texts.sparkSession.sparkContext.broadcast(key_filter(first, "doc_id"))
     sets = materialize(texts.mapInArrow(_wanted_sets(wanted, whole), "key long, n int, body binary"), "sets")
     one, other = (sets.select(F.col("key").alias(c), F.col("n").alias(f"n_{c}"), F.col("body").alias(f"body_{c}")) for c in "ab")
-    with freed_after(texts.sparkSession):
-        return materialize(pairs.join(one, "a").join(other, "b").mapInArrow(_similar(whole), "a long, b long"), "pairs")
+    similar = materialize(pairs.join(one, "a").join(other, "b").mapInArrow(_similar(whole), "a long, b long"), "pairs")
+    discard(sets)
+    return similar
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Pairs whose sets really are similar enough, each checked once."""
     pairs = materialize(pairs.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct(), "pairs")
-    return _narrow(_narrow(pairs, texts, profiles, whole=False), texts, profiles, whole=True)
+    near = _narrow(pairs, texts, profiles, whole=False)
+    discard(pairs)
+    parts = [_narrow(near.where(F.pmod(F.xxhash64("a"), F.lit(SET_PARTS)) == part), texts, profiles, whole=True)
+             for part in range(SET_PARTS)]
+    return reduce(DataFrame.union, parts)
 
 
 def _possible(x: str, y: str) -> str:
@@ -197,23 +204,24 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     with freed_after(spark):
         shared = materialize(rows.mapInArrow(_shared, rows.schema), "shared")
 
-    size_class = F.floor(F.log("n") / F.log(F.lit(4 / 3)))
-    ranked = shared.withColumn("class", size_class)
-    leaders = ranked.groupBy("shingle", "class").agg(F.array(*[
-        F.min_by(F.struct("key", "n", "place"), F.xxhash64("key", F.lit(i))) for i in range(LEADERS)]).alias("leaders"))
-    pairs = (ranked.join(leaders, ["shingle", "class"])
-             .select(F.struct("key", "n", "place").alias("x"), F.explode("leaders").alias("y"))
-             .where("x.key <> y.key and " + _possible("x", "y")))
-    links = _verify(pairs, texts, profiles)
-    labels = components(links)
-
-    open_rows = shared.join(labels, shared["key"] == labels["node"], "left").select(
-        "shingle", "key", "n", "place", F.coalesce("root", "key").alias("root"))
-    mixed = open_rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    rest = open_rows.join(mixed.select("shingle"), "shingle")
-    pairs = (rest.alias("x").join(rest.alias("y"), "shingle").where("x.root < y.root and " + _possible("x", "y"))
-             .select(F.struct("x.key").alias("x"), F.struct("y.key").alias("y")))
-    labels = components(links.union(_verify(pairs, texts, profiles)))
+        size_class = F.floor(F.log("n") / F.log(F.lit(4 / 3)))
+        ranked = shared.withColumn("class", size_class)
+        leaders = ranked.groupBy("shingle", "class").agg(F.array(*[
+            F.min_by(F.struct("key", "n", "place"), F.xxhash64("key", F.lit(i))) for i in range(LEADERS)]).alias("leaders"))
+        pairs = (ranked.join(leaders, ["shingle", "class"])
+                 .select(F.struct("key", "n", "place").alias("x"), F.explode("leaders").alias("y"))
+                 .where("x.key <> y.key and " + _possible("x", "y")))
+        links = _verify(pairs, texts, profiles)
+        labels = components(links)
+
+        open_rows = shared.join(labels, shared["key"] == labels["node"], "left").select(
+            "shingle", "key", "n", "place", F.coalesce("root", "key").alias("root"))
+        mixed = open_rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        rest = open_rows.join(mixed.select("shingle"), "shingle")
+        pairs = (rest.alias("x").join(rest.alias("y"), "shingle").where("x.root < y.root and " + _possible("x", "y"))
+                 .select(F.struct("x.key").alias("x"), F.struct("y.key").alias("y")))
+        labels = components(links.union(_verify(pairs, texts, profiles)))
+        discard(shared)
 
     classes = profiles.join(labels, profiles["key"] == labels["node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("key") != 0, F.coalesce("root", "key")).alias("class"))

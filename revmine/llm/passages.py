@@ -20,9 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from revmine.llm.tables import documents, freed_after, id_and_text
+from revmine.llm.tables import documents, id_and_text
 from revmine.llm.text import _BASE, _BASE_INVERSE, mix, powers, slices, text_bytes, word_hashes
-from revmine.session import materialize
+from revmine.session import freed_after, materialize
 
 WORDS = 20
 _ENDS = np.zeros(256, dtype=np.int64)

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from revmine.session import materialize
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def documents(spark, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
@@ -23,17 +20,6 @@ def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
                        F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
 
 
-@contextmanager
-def freed_after(spark: SparkSession) -> Iterator[None]:
-    """Queries that run inside give their shuffle files back as soon as they end."""
-    before = spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
-
-
 def fixed_table(rows: DataFrame, size: int) -> np.ndarray:
     """Bring (slot, value) rows, one per slot at most, to the driver as an array.
 

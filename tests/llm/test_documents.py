@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from revmine import session
 from revmine.llm import bpe, exact, fingerprints, jaccard, language, mixing, passages, private, quality, scoring
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string, n int"
@@ -105,6 +106,19 @@ def test_copies_are_dropped_by_row(spark):
     assert sorted(((r.doc_id, r.text.lower()) for r in left), key=key) == [x for x in expected if x != (8, base.lower() + " more")]
 
 
+def test_deduplication_keeps_no_second_copy_of_texts(spark, monkeypatch):
+    paths, write = [], session.scratch_path
+    monkeypatch.setattr(session, "scratch_path", lambda *args: paths.append(write(*args)) or paths[-1])
+    base = prose(8, 100)
+    table = spark.createDataFrame([(1, base, "en"), (2, base + " more", "en"), (3, prose(9, 100), "en")], "doc_id long, text string, lang string")
+    docs = session.materialize(corpus_pipeline.keep_known_languages(spark, table, ""), "known")
+    left = corpus_pipeline.keep_one_near_copy(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in left) == [1, 3]
+    assert not any("/numbered-" in p for p in paths)
+    sets = [p.removeprefix("file:") for p in paths if "/sets-" in p]
+    assert sets and not any(os.path.exists(p) for p in sets)
+
+
 def test_directory_splits_full_buckets():
     buckets = exact.directory(np.array([9, 1, 1, 1, 0, 0, 1, 1]), 4)
     assert len(buckets) == 8 and len(set(buckets[:4])) == 3 and len(set(buckets[4:])) == 1
