@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from revmine import session
 from revmine.operators import graph, ids, itemsets, recommend, similarity
 from revmine.plans import graph as graph_plans
 from revmine.plans import itemsets as itemset_plans
@@ -175,6 +176,16 @@ def test_betweenness_moves_numbers_instead_of_ids(spark, monkeypatch):
     assert "string" not in {kind for name in ("graph-adjacency", "bfs-level", "bfs-credit") for _, kind in written[name]}
 
 
+def test_betweenness_by_parts_leaves_no_search_behind(spark, monkeypatch):
+    paths, write = [], session.scratch_path
+    monkeypatch.setattr(session, "scratch_path", lambda *args: paths.append(write(*args)) or paths[-1])
+    monkeypatch.setattr(graph, "SEARCH_ROWS", 8)
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d")], "src string, dst string")
+    assert {tuple(r) for r in graph.edge_betweenness(edges).collect()} == {("a", "b", 3.0), ("b", "c", 4.0), ("c", "d", 3.0)}
+    searches = [p.removeprefix("file:") for p in paths if "/bfs-level-" in p or "/bfs-credit-" in p]
+    assert searches and not any(os.path.exists(p) for p in searches)
+
+
 def test_sampled_betweenness_estimates_the_total(spark, small_friend_graph):
     edges, pairs = small_friend_graph
     total = sum(brute.betweenness(pairs).values())
