@@ -1,21 +1,25 @@
 """Rating prediction: baselines, Pearson weights, neighbourhood filtering and ALS.
 
 Every lookup of the classic per-row predictor becomes a join. Weights are
-computed only for the (active, neighbour) pairs that some query needs, by
-joining the active entity's ratings to the neighbour's on the co-rated
-entity, so the work grows with the queries, not with all pairs of raters.
+computed only for the (active, neighbour) pairs that some query needs and that
+may share two ratings; what all other neighbours add follows from the target's
+sums, so the work doesn't grow with all pairs of raters.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmine.operators.ids import decode_ids, encode_ids
+from revmine.session import materialize
 
 DEFAULT_WEIGHT = 0.1
 # Variances at or below this count as zero (constant or single co-ratings).
 VARIANCE_EPSILON = 1e-9
+SUMS = ("n_common", "sx", "sy", "sxx", "syy", "sxy")
 
 
 def training_ratings(raw: DataFrame) -> DataFrame:
@@ -92,14 +96,56 @@ def pearson_weights(train: DataFrame, entity_col: str, over_col: str) -> DataFra
     return _co_rating_sums(pairs, keys).select(*keys, "n_common", "weight")
 
 
-def _needed_weights(pairs: DataFrame, train: DataFrame, active: str, target: str) -> DataFrame:
-    """Weights for the given (active, neighbour) pairs, over their co-rated targets."""
-    mine = train.select(F.col(active).alias("a"), F.col(target).alias("c"),
-                        F.col("stars").alias("rx"))
-    theirs = train.select(F.col(active).alias("v"), F.col(target).alias("c"),
-                          F.col("stars").alias("ry"))
-    joined = pairs.join(mine, "a").join(theirs, ["v", "c"])
-    return _co_rating_sums(joined, ["a", "v"]).select("a", "v", "weight")
+def _meetings(t: DataFrame, last: DataFrame, asked: DataFrame) -> DataFrame:
+    """Co-rating sums (a, v, n_common, sx, ...) over the targets that are neither a's nor v's last one.
+
+    ``asked`` names the wanted a. Whoever shares two targets or more with a is among the v.
+    """
+    others = t.join(last.select("a", "last_t"), "a").where(F.col("t") != F.col("last_t"))
+    mine = others.join(asked, "a", "left_semi").select("a", "t", F.col("stars").alias("rx"))
+    theirs = others.select(F.col("a").alias("v"), "t", F.col("stars").alias("ry"))
+    return _co_rating_sums(mine.join(theirs, "t"), ["a", "v"]).drop("weight")
+
+
+def _with_last_ratings(near: DataFrame, t: DataFrame, last: DataFrame) -> DataFrame:
+    """Complete the sums of ``near`` by the two entities' last targets, where both rated them."""
+    mine = last.select("a", F.col("last_t").alias("a_last"), F.col("last_stars").alias("rx_1"))
+    theirs = last.select(F.col("a").alias("v"), F.col("last_t").alias("v_last"), F.col("last_stars").alias("ry_2"))
+    both = (near.join(mine, "a").join(theirs, "v")
+            .join(t.select(F.col("a").alias("v"), F.col("t").alias("a_last"), F.col("stars").alias("ry_1")), ["v", "a_last"], "left")
+            .join(t.select("a", F.col("t").alias("v_last"), F.col("stars").alias("rx_2")), ["a", "v_last"], "left"))
+    first = F.col("ry_1").isNotNull()
+    second = F.col("rx_2").isNotNull() & (F.col("a_last") != F.col("v_last"))
+
+    def plus(name: str, term: Callable[[Column, Column], Column]) -> Column:
+        return (F.col(name) + F.when(first, term(F.col("rx_1"), F.col("ry_1"))).otherwise(0.0)
+                + F.when(second, term(F.col("rx_2"), F.col("ry_2"))).otherwise(0.0))
+
+    sums = [plus("n_common", lambda x, y: F.lit(1.0)), plus("sx", lambda x, y: x), plus("sy", lambda x, y: y),
+            plus("sxx", lambda x, y: x * x), plus("syy", lambda x, y: y * y), plus("sxy", lambda x, y: x * y)]
+    return both.select(*[c for c in near.columns if c not in SUMS], pearson(*sums).alias("weight"))
+
+
+def _weighted_neighbours(t: DataFrame, q: DataFrame, devs: DataFrame, raters: DataFrame) -> DataFrame:
+    """Neighbours with a weight of their own, per query: (a, t, v, dev, weight).
+
+    All others who rated the target have the default weight, since one common rating at most has no
+    variance. Targets are ordered by how many rated them, and an entity's last one is its most popular:
+    two entities that share two targets also meet at one that is the last of neither. So the many who
+    share nothing but a popular target are never paired.
+    """
+    last = (t.join(raters.select("t", "n_raters"), "t").groupBy("a")
+            .agg(F.max(F.struct("n_raters", "t", "stars")).alias("last"))
+            .select("a", F.col("last.t").alias("last_t"), F.col("last.stars").alias("last_stars")))
+    last = materialize(last, "last-ratings")
+    met = materialize(_meetings(t, last, q.select("a").distinct()), "co-ratings")
+    # From a query to its neighbours by the shorter way: whom a met, or who rated the target.
+    sized = (q.join(met.groupBy("a").agg(F.count(F.lit(1)).alias("n_met")), "a")
+             .join(raters.select("t", "n_raters"), "t"))
+    by_met = sized.where("n_met <= n_raters").select("a", "t").join(met, "a").join(devs, ["v", "t"])
+    by_target = sized.where("n_met > n_raters").select("a", "t").join(devs, "t").join(met, ["a", "v"])
+    near = materialize(by_met.unionByName(by_target), "neighbours")
+    return _with_last_ratings(near, t, last)
 
 
 def pair_predictions(train: DataFrame, queries: DataFrame, active: str, target: str,
@@ -111,34 +157,28 @@ def pair_predictions(train: DataFrame, queries: DataFrame, active: str, target:
     target. Cold-start rules: unseen active entity -> target mean plus mean
     deviation; both unseen -> 0; then clamp to ``bounds``.
     """
-    t = train.select(F.col(active).alias("a"), F.col(target).alias("t"), "stars")
+    t = materialize(train.select(F.col(active).alias("a"), F.col(target).alias("t"), "stars"), "ratings")
     act = entity_stats(t, "a").withColumn("a_mean", F.col("star_sum") / F.col("n"))
-    tgt = t.groupBy("t").agg(F.avg("stars").alias("t_mean"))
-    devs = (t.join(act.select(F.col("a").alias("v"), "star_sum", "n"),
-                   t["a"] == F.col("v"))
-            .select("v", "t", F.when(F.col("n") > 1,
-                                     F.col("stars") - (F.col("star_sum") - F.col("stars"))
-                                     / (F.col("n") - 1)).otherwise(F.lit(0.0)).alias("dev")))
-    q = (queries.where(F.col(active).isNotNull() & F.col(target).isNotNull())
-         .select(F.col(active).alias("a"), F.col(target).alias("t")).distinct())
-    neighbours = q.join(devs, "t")
-    needed = (neighbours.select("a", "v").distinct()
-              .join(act.select("a"), "a", "left_semi"))
-    weights = _needed_weights(needed, t.select(F.col("a").alias(active),
-                                               F.col("t").alias(target), "stars"),
-                              active, target)
-    w = F.coalesce(F.col("weight"), F.lit(DEFAULT_WEIGHT))
-    adjust = (neighbours.join(weights, ["a", "v"], "left")
-              .groupBy("a", "t").agg(F.sum(w * F.col("dev")).alias("num"),
-                                     F.sum(F.abs(w)).alias("den"),
-                                     F.avg("dev").alias("mean_dev")))
-    scored = (q.join(act.select("a", "a_mean"), "a", "left")
-              .join(tgt, "t", "left")
-              .join(adjust, ["a", "t"], "left"))
-    warm_adjust = F.when(F.col("den") > 0, F.col("num") / F.col("den")).otherwise(F.lit(0.0))
+    devs = (t.join(act.select("a", "star_sum", "n"), "a")
+            .select(F.col("a").alias("v"), "t", "stars",
+                    F.when(F.col("n") > 1, F.col("stars") - (F.col("star_sum") - F.col("stars")) / (F.col("n") - 1))
+                    .otherwise(F.lit(0.0)).alias("dev")))
+    tgt = materialize(devs.groupBy("t").agg(F.avg("stars").alias("t_mean"), F.sum("dev").alias("dev_sum"),
+                                            F.count(F.lit(1)).alias("n_raters")), "targets")
+    q = materialize(queries.where(F.col(active).isNotNull() & F.col(target).isNotNull())
+                    .select(F.col(active).alias("a"), F.col(target).alias("t")).distinct(), "queries")
+    w = F.col("weight")
+    near = (_weighted_neighbours(t, q, devs.drop("stars"), tgt)
+            .groupBy("a", "t").agg(F.sum(w * F.col("dev")).alias("near_num"), F.sum(F.abs(w)).alias("near_den"),
+                                   F.sum("dev").alias("near_dev"), F.count(F.lit(1)).alias("n_near")))
+    scored = (q.join(act.select("a", "a_mean"), "a", "left").join(tgt, "t", "left").join(near, ["a", "t"], "left")
+              .na.fill(0, ["near_num", "near_den", "near_dev", "n_near"]))
+    n_far = F.col("n_raters") - F.col("n_near")
+    num = F.col("near_num") + F.when(n_far > 0, DEFAULT_WEIGHT * (F.col("dev_sum") - F.col("near_dev"))).otherwise(F.lit(0.0))
+    den = F.col("near_den") + DEFAULT_WEIGHT * n_far
+    warm_adjust = F.when(den > 0, num / den).otherwise(F.lit(0.0))
     raw = (F.when(F.col("a_mean").isNotNull(), F.col("a_mean") + warm_adjust)
-           .when(F.col("t_mean").isNotNull(),
-                 F.col("t_mean") + F.coalesce(F.col("mean_dev"), F.lit(0.0)))
+           .when(F.col("t_mean").isNotNull(), F.col("t_mean") + F.col("dev_sum") / F.col("n_raters"))
            .otherwise(F.lit(0.0)))
     lo, hi = bounds
     return scored.select("a", "t", F.least(F.greatest(raw, F.lit(lo)), F.lit(hi))

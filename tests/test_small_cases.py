@@ -193,6 +193,16 @@ def test_user_and_item_based_predictions(ratings):
                     ("N", "t"): 3.666667, ("A", "n"): 4.666667, ("N", "n"): 1.0}
 
 
+def test_members_who_share_only_a_popular_business_are_not_paired(spark, monkeypatch):
+    written, write = {}, recommend.materialize
+    monkeypatch.setattr(recommend, "materialize", lambda df, name: written.setdefault(name, write(df, name)))
+    rows = [r for i in range(20) for r in ((f"a{i}", "hot", 4.0), (f"a{i}", f"own{i}", 2.0), (f"v{i}", "hot", 3.0), (f"v{i}", "new", 4.0))]
+    train = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    queries = spark.createDataFrame([(f"a{i}", "new") for i in range(20)], "user_id string, business_id string")
+    assert [r.prediction for r in recommend.predict_user_based(train, queries).collect()] == [pytest.approx(4.0)] * 20
+    assert written["co-ratings"].where("a <> v").count() == 0
+
+
 def test_fill_uses_mean_of_distinct_scored_pairs(spark):
     scored = spark.createDataFrame(
         [("A", "x", 2.0), ("A", "x", 2.0), ("B", "x", 5.0), ("N", "x", float("nan"))],
