@@ -15,7 +15,7 @@ from revmine.llm import bpe, exact, jaccard, language, mixing
 from revmine.llm.tables import documents
 from revmine.session import freed_after, materialize
 
-ROW = "row"  # a number of its own for each row, as a doc_id may be null or occur more than once
+ROW = "_row"  # a number of its own for each row, as a doc_id may be null or occur more than once
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def _keep_one_row(docs: DataFrame, classes: Callable[[DataFrame], DataFrame], be
     found = classes(numbered.select(F.col(ROW).alias("doc_id"), "text")).withColumnRenamed("doc_id", ROW)
     with freed_after(docs.sparkSession):
         members = materialize(found.join(numbered.select(ROW, "doc_id"), ROW), "members")
-    chosen = members.groupBy("class").agg(best.alias("best")).select("best.row")
+    chosen = members.groupBy("class").agg(best.alias("best")).select(f"best.{ROW}")
     with freed_after(docs.sparkSession):  # written first: when few rows go, Spark sees it and no text is shuffled
         others = materialize(members.join(chosen, ROW, "left_anti").select(ROW), "others")
     return numbered.join(others, ROW, "left_anti").select(docs.columns)
@@ -41,13 +41,13 @@ def _keep_one_row(docs: DataFrame, classes: Callable[[DataFrame], DataFrame], be
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the largest doc_id."""
     return _keep_one_row(docs, lambda rows: exact.exact_groups(rows).select("doc_id", F.col("text_sha256").alias("class")),
-                         F.max(F.struct("doc_id", "row")))
+                         F.max(F.struct("doc_id", ROW)))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents linked by similar wording, keep the one with the smallest doc_id."""
     return _keep_one_row(docs, lambda rows: jaccard.similar_texts(rows).select("doc_id", F.col("component_id").alias("class")),
-                         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")))
+                         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
