@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18  # hashing a block takes some 40 times its size, in every task
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -57,7 +57,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           most_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+           most_bytes: int = 16 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice's texts stay near ``most_bytes`` (one long text may exceed it)."""
     for batch in batches:
         if not batch.num_rows:

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 
 import corpus_pipeline
 from revmine import session
-from revmine.llm import bpe, exact, fingerprints, jaccard, language, mixing, passages, private, quality, scoring
+from revmine.llm import bpe, exact, fingerprints, jaccard, language, mixing, passages, private, quality, scoring, text
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string, n int"
 WORDS = "the of and river stone light under green quiet seven paper wheel garden north copper".split()
@@ -48,6 +49,18 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_hashing_many_texts_takes_little_memory():
+    column = pa.array(["a few short words " * 100] * 5_000)
+    tracemalloc.start()
+    try:
+        found = sum(len(text.word_hashes(*text.text_bytes(part.column("text")))[0])
+                    for part in text.slices([pa.record_batch([column], ["text"])], most_bytes=text.BLOCK_BYTES))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 2_000_000 and peak < 16e6
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     sets = {i: shingles(t) for i, t in texts_of(docs).items()}
     root = {i: i for i in sets}
