@@ -171,20 +171,40 @@ def extend_itemsets(level: DataFrame) -> DataFrame:
             .select(F.array("x", "y", "z").alias("itemset")))
 
 
+def _numbered_sets(frequent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sets of two items or more as sorted numbers (itemset), and each item's number (item, number).
+
+    Items are numbered in the order of how many pairs they are in.
+    """
+    sets = materialize(frequent.where(F.size("itemset") >= 2).select("itemset", F.monotonically_increasing_id().alias("set")), "extend-sets")
+    members = sets.select("set", F.size("itemset").alias("size"), F.explode("itemset").alias("item"))
+    often = members.groupBy("item").agg(F.count_if(F.col("size") == 2).alias("n"))
+    numbers = materialize(dense_index(often, "item", code_col="number", order_first="n").select("item", "number"), "extend-numbers")
+    known = members.join(numbers, "item").groupBy("set").agg(F.array_sort(F.collect_list("number")).alias("itemset"))
+    return materialize(known.select("itemset"), "extend-known"), numbers
+
+
+def _unions(known: DataFrame) -> DataFrame:
+    """The union (candidate) of every two sorted sets that differ in their last item only."""
+    parts = known.select("itemset", F.expr("slice(itemset, 1, size(itemset) - 1)").alias("prefix"), F.element_at("itemset", -1).alias("last"))
+    return (parts.join(parts.select("prefix", F.col("last").alias("next")), "prefix").where("last < next")
+            .select(F.array_append("itemset", F.col("next")).alias("candidate")))
+
+
 def extend_itemsets_all_sizes(frequent: DataFrame) -> DataFrame:
     """Candidates of every size from three up whose subsets one item smaller are all in ``frequent``.
 
     ``frequent`` has sorted arrays in ``itemset``, of any sizes. Two sets that differ in their last
-    item only propose their union; its other subsets are then looked up.
+    item only propose their union; its other subsets are then looked up. Items with many pairs come
+    last in a set, or else all pairs of a popular item would propose unions with each other.
     """
-    known = frequent.where(F.size("itemset") >= 2).select("itemset")
-    parts = known.select("itemset", F.expr("slice(itemset, 1, size(itemset) - 1)").alias("prefix"), F.element_at("itemset", -1).alias("last"))
-    proposed = (parts.join(parts.select("prefix", F.col("last").alias("next")), "prefix").where("last < next")
-                .select(F.array_append("itemset", F.col("next")).alias("candidate")))
-    others = (proposed.withColumn("at", F.explode(F.expr("sequence(1, size(candidate) - 2)")))
+    known, numbers = _numbered_sets(frequent)
+    others = (_unions(known).withColumn("at", F.explode(F.expr("sequence(1, size(candidate) - 2)")))
               .withColumn("itemset", F.expr("concat(slice(candidate, 1, at - 1), slice(candidate, at + 1, size(candidate)))")))
-    return (others.join(known, "itemset", "left_semi").groupBy("candidate").agg(F.count(F.lit(1)).alias("n"))
-            .where("n = size(candidate) - 2").select(F.col("candidate").alias("itemset"), F.size("candidate").alias("size")))
+    found = (others.join(known, "itemset", "left_semi").groupBy("candidate").agg(F.count(F.lit(1)).alias("n"))
+             .where("n = size(candidate) - 2").select("candidate", F.explode("candidate").alias("number")))
+    return (found.join(numbers, "number").groupBy("candidate").agg(F.array_sort(F.collect_list("item")).alias("itemset"))
+            .select("itemset", F.size("itemset").alias("size")))
 
 
 # --- SON ---------------------------------------------------------------------------

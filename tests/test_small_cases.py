@@ -288,6 +288,15 @@ def test_candidates_of_all_sizes_with_a_long_basket(spark):
     assert [tuple(r) for r in itemsets.extend_itemsets_all_sizes(frequent).collect()] == [(["a", "b", "c"], 3)]
 
 
+def test_pairs_of_a_popular_item_do_not_all_propose_unions(spark):
+    others = [f"b{i:03}" for i in range(200)]
+    pairs = [(["a", x],) for x in others] + [([x, y],) for x, y in zip(others, others[1:])]
+    frequent = spark.createDataFrame(pairs, "itemset array<string>")
+    assert itemsets._unions(itemsets._numbered_sets(frequent)[0]).count() < 2 * len(pairs)
+    found = sorted(r["itemset"] for r in itemsets.extend_itemsets_all_sizes(frequent).collect())
+    assert found == [["a", x, y] for x, y in zip(others, others[1:])]
+
+
 def test_latest_rating_is_held_back(spark):
     rows = [("u", "a", 2.0, 1), ("u", "a", 4.0, 3), ("u", "a", 5.0, 3), ("u", "b", 1.0, 3), ("u", "c", 9.0, 9),
             ("v", "a", 3.0, 1), ("v", "b", None, 2), (None, "b", 3.0, 2)]
